@@ -71,14 +71,11 @@ def char_grams(prepared, sizes=(1, 2, 3)) -> Column:
     Grams made only of spaces are dropped. Null text has no grams.
     """
     s = F.coalesce(_col(prepared), F.lit(""))
-    n_chars = F.length(s)
-    parts = []
-    for n in sizes:
-        grams = F.transform(
-            F.sequence(F.lit(1), F.greatest(n_chars - F.lit(n - 1), F.lit(1))),
-            lambda i, n=n: F.substring(s, i, n),
-        )
-        parts.append(F.when(n_chars >= F.lit(n), grams).otherwise(F.array().cast("array<string>")))
+    # A zero-width look-ahead capturing n code points matches at every
+    # position, giving all overlapping grams of length n in one regex scan.
+    # The prepared text holds only letters and spaces, so '.' sees no line
+    # terminators.
+    parts = [F.regexp_extract_all(s, F.lit("(?=(" + "." * n + "))"), 1) for n in sizes]
     allg = F.flatten(F.array(*parts))
     return F.filter(allg, lambda g: F.trim(g) != F.lit(""))
 

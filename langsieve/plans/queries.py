@@ -722,6 +722,9 @@ def upsert_doc_langs(spark: SparkSession, sf_dir: str) -> DataFrame:
 # -- streams -------------------------------------------------------------------------------------
 
 
+INCOMING = "incoming_docs.parquet"
+
+
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     base = run_dir(spark, "streams", name)
     return f"{base}/sink", f"{base}/checkpoint"
@@ -730,20 +733,20 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 def stream_dedup_incoming(spark: SparkSession, sf_dir: str) -> DataFrame:
     """First delivery of every incoming message, through a checkpointed stream."""
     sink, ckpt = _stream_dirs(spark, "dedup")
-    return incoming.dedup_incoming(spark, table_path(sf_dir, "incoming_docs"), sink, ckpt)
+    return incoming.dedup_incoming(spark, sf_dir, sink, ckpt, pattern=INCOMING)
 
 
 def detect_incoming_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language of each incoming message, once per message."""
     sink, ckpt = _stream_dirs(spark, "detect")
-    return incoming.detect_incoming(spark, table_path(sf_dir, "incoming_docs"), read_samples(spark, sf_dir), sink, ckpt)
+    return incoming.detect_incoming(spark, sf_dir, read_samples(spark, sf_dir), sink, ckpt, pattern=INCOMING)
 
 
 def stream_foreign_rate_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly per-host counts of arriving and foreign pages; late messages reported."""
     sink, ckpt = _stream_dirs(spark, "windows")
     return incoming.foreign_rate_windows(
-        spark, table_path(sf_dir, "incoming_docs"), read_samples(spark, sf_dir), sink, sink + "_late", ckpt
+        spark, sf_dir, read_samples(spark, sf_dir), sink, sink + "_late", ckpt, pattern=INCOMING
     )
 
 
@@ -751,11 +754,11 @@ def stream_upsert_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Corpus merged with re-crawled and new pages; newest version per document."""
     table, ckpt = _stream_dirs(spark, "upsert")
     incoming.seed_corpus_table(read_corpus(spark, sf_dir), table)
-    return incoming.upsert_corpus(spark, table_path(sf_dir, "incoming_docs"), table, ckpt)
+    return incoming.upsert_corpus(spark, sf_dir, table, ckpt, pattern=INCOMING)
 
 
 def score_incoming_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Foreign flag of each incoming message from the saved flagging model."""
     model = _flag_model(spark, sf_dir)
     sink, ckpt = _stream_dirs(spark, "score")
-    return incoming.score_incoming(spark, table_path(sf_dir, "incoming_docs"), model, sink, ckpt)
+    return incoming.score_incoming(spark, sf_dir, model, sink, ckpt, pattern=INCOMING)

@@ -29,11 +29,17 @@ from langsieve.sources.schemas import INCOMING_SCHEMA
 LATE_AFTER = "6 hours"
 
 
-def read_incoming(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """The incoming page stream, with its declared schema."""
+def read_incoming(spark: SparkSession, source: str, files_per_batch: int | None = None, pattern: str | None = None) -> DataFrame:
+    """The incoming page stream from the Parquet files of folder ``source``.
+
+    ``pattern`` keeps only file names matching it (for a folder that holds
+    other tables too); ``files_per_batch`` caps the files of one micro-batch.
+    """
     reader = spark.readStream.schema(INCOMING_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     return reader.parquet(source)
 
 
@@ -71,9 +77,9 @@ def _run(writer, checkpoint: str, timeout_s: float | None = None):
     return query
 
 
-def dedup_incoming(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+def dedup_incoming(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None, pattern: str | None = None) -> DataFrame:
     """Write the first delivery of every message to a Parquet sink; returns the sink."""
-    out = first_deliveries(read_incoming(spark, source, files_per_batch))
+    out = first_deliveries(read_incoming(spark, source, files_per_batch, pattern))
     _run(out.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint)
     return spark.read.schema(INCOMING_SCHEMA).parquet(sink)
 
@@ -88,7 +94,7 @@ LANG_SCHEMA = T.StructType(
 )
 
 
-def detect_incoming(spark: SparkSession, source: str, samples: DataFrame, sink: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+def detect_incoming(spark: SparkSession, source: str, samples: DataFrame, sink: str, checkpoint: str, files_per_batch: int | None = None, pattern: str | None = None) -> DataFrame:
     """Label each message's language once, appending (msg_id, doc_id, host, lang).
 
     Each epoch is scored by the same batch detector as the corpus, with the
@@ -103,7 +109,7 @@ def detect_incoming(spark: SparkSession, source: str, samples: DataFrame, sink:
         keyed_table.merge_batch(labelled.select("msg_id", "doc_id", "host", "lang"), sink, str(epoch))
 
     try:
-        deliveries = first_deliveries(read_incoming(spark, source, files_per_batch))
+        deliveries = first_deliveries(read_incoming(spark, source, files_per_batch, pattern))
         _run(deliveries.writeStream.foreachBatch(per_batch), checkpoint)
     finally:
         model.table.unpersist()
@@ -129,6 +135,7 @@ def foreign_rate_windows(
     checkpoint: str,
     target: str = TARGET_LANG,
     files_per_batch: int | None = None,
+    pattern: str | None = None,
 ) -> DataFrame:
     """Hourly (event time, UTC) counts per host of arriving and foreign-language pages.
 
@@ -159,7 +166,7 @@ def foreign_rate_windows(
             batch.unpersist()
 
     try:
-        deliveries = first_deliveries(read_incoming(spark, source, files_per_batch))
+        deliveries = first_deliveries(read_incoming(spark, source, files_per_batch, pattern))
         _run(deliveries.writeStream.foreachBatch(per_batch), checkpoint)
     finally:
         model.table.unpersist()
@@ -203,7 +210,7 @@ def seed_corpus_table(corpus: DataFrame, table: str) -> None:
     keyed_table.merge_batch(base.dropDuplicates(["doc_id"]), table, "base")
 
 
-def upsert_corpus(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+def upsert_corpus(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None, pattern: str | None = None) -> DataFrame:
     """Merge stream rows into the keyed corpus table; newest version per doc_id wins.
 
     Rows without ``event_ts`` are ignored. Each epoch writes its best row per
@@ -222,7 +229,7 @@ def upsert_corpus(spark: SparkSession, source: str, table: str, checkpoint: str,
             f"epoch-{epoch}",
         )
 
-    _run(read_incoming(spark, source, files_per_batch).writeStream.foreachBatch(per_batch), checkpoint)
+    _run(read_incoming(spark, source, files_per_batch, pattern).writeStream.foreachBatch(per_batch), checkpoint)
     return current_corpus(spark, table)
 
 
@@ -243,13 +250,13 @@ SCORE_SCHEMA = T.StructType(
 )
 
 
-def score_incoming(spark: SparkSession, source: str, model: PipelineModel, sink: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+def score_incoming(spark: SparkSession, source: str, model: PipelineModel, sink: str, checkpoint: str, files_per_batch: int | None = None, pattern: str | None = None) -> DataFrame:
     """Score each message once with a loaded model and append its foreign flag.
 
     The model's stages are per-row transforms, so they run inside the
     streaming plan; the Parquet file sink commits each epoch exactly once.
     """
-    deliveries = first_deliveries(read_incoming(spark, source, files_per_batch))
+    deliveries = first_deliveries(read_incoming(spark, source, files_per_batch, pattern))
     scored = models.score(model, deliveries).select(*[f.name for f in SCORE_SCHEMA.fields])
     _run(scored.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint)
     return spark.read.schema(SCORE_SCHEMA).parquet(sink)
