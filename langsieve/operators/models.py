@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
 from langsieve import FEATURE_WIDTH
-from langsieve.session import target_partitions
+from langsieve.session import fit_partitions
 
 # Settings recorded with the saved models of the original workflow, and the
 # library defaults used by the unweighted variants.
@@ -72,13 +72,16 @@ def kmeans(distance: str = "euclidean") -> KMeans:
 
 @contextlib.contextmanager
 def training_set(df: DataFrame, columns: list[str]):
-    """The training rows spread over the cluster's cores and cached for iterative fits.
+    """The training rows spread over sized partitions and cached for iterative fits.
 
-    Small inputs often arrive as one Parquet row group; without the
-    repartition every solver iteration would run on one core.
+    Inputs often arrive as a few large row groups; the repartition gives every
+    core work at scale, while small inputs stay in few partitions so that each
+    solver iteration is not dominated by merging per-task gradients.
     """
     spark = df.sparkSession
-    cached = df.select(*columns).repartition(target_partitions(spark)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = df.select(*columns)
+    parts = fit_partitions(spark, rows.count())
+    cached = rows.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield cached
     finally:

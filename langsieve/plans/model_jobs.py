@@ -109,7 +109,7 @@ GRIDS = {"logistic": tuning.LOGISTIC_GRID, "forest": tuning.FOREST_GRID}
 EXTRA = {"logistic": models.LOGISTIC_FOREIGN_EXTRA, "forest": models.FOREST_FOREIGN_EXTRA}
 
 
-def tune(spark: SparkSession, sf_dir: str, family: str, parallelism: int = 4) -> list[dict]:
+def tune(spark: SparkSession, sf_dir: str, family: str, parallelism: int | None = None) -> list[dict]:
     train, _ = sides(spark, sf_dir)
     weighted = labels.class_weights(train, EXTRA[family])
     return tuning.search(family, weighted, GRIDS[family], parallelism)

@@ -10,6 +10,7 @@ need.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import tempfile
 import uuid
@@ -74,6 +75,18 @@ def target_partitions(spark: SparkSession) -> int:
     return max(int(spark.sparkContext.defaultParallelism), 1)
 
 
+# Rows per task for iterative model fitting. Each solver iteration merges one
+# dense gradient (or statistics array) per task, 2 MB at 262,144 features, so
+# tasks should carry enough rows to outweigh that; beyond a few million rows
+# every core gets a partition.
+ROWS_PER_FIT_TASK = 50_000
+
+
+def fit_partitions(spark: SparkSession, n_rows: int) -> int:
+    """Partitions for fitting ``n_rows``: ceil(n / rows per task), at most one per core."""
+    return max(1, min(target_partitions(spark), math.ceil(n_rows / ROWS_PER_FIT_TASK)))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
