@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
 from langsieve import FEATURE_WIDTH
+from langsieve.operators import selection
 from langsieve.session import fit_partitions
 
 # Settings recorded with the saved models of the original workflow, and the
@@ -30,6 +31,7 @@ FOREST_SAVED = {"numTrees": 2, "maxDepth": 3, "maxBins": 8, "subsamplingRate": 0
 FOREST_DEFAULT = {"numTrees": 20, "maxDepth": 5, "maxBins": 32, "subsamplingRate": 1.0, "impurity": "gini", "bootstrap": True, "featureSubsetStrategy": "auto"}
 MLP_SETTINGS = {"hidden": 4, "maxIter": 500, "blockSize": 128, "seed": 1234, "tol": 1e-6, "solver": "l-bfgs"}
 KMEANS_SETTINGS = {"k": 2, "initMode": "random", "initSteps": 2, "maxIter": 20, "tol": 1e-4, "seed": 0, "distanceMeasure": "euclidean"}
+MLP_SAVED_RUN_ITERATIONS = 10  # iterations recorded with the saved network of the original workflow
 FOREST_SEED = 7
 LOGISTIC_FOREIGN_EXTRA = 4.0  # foreign rows weigh 5
 FOREST_FOREIGN_EXTRA = 9.0  # foreign rows weigh 10
@@ -43,9 +45,9 @@ def logistic(settings: dict | None = None, weighted: bool = True) -> LogisticReg
     return lr
 
 
-def forest(settings: dict | None = None, weighted: bool = True, seed: int = FOREST_SEED) -> RandomForestClassifier:
+def forest(settings: dict | None = None, weighted: bool = True, seed: int = FOREST_SEED, features: str = "features") -> RandomForestClassifier:
     s = dict(FOREST_SAVED if settings is None else settings)
-    rf = RandomForestClassifier(featuresCol="features", labelCol="label", seed=seed, **s)
+    rf = RandomForestClassifier(featuresCol=features, labelCol="label", seed=seed, **s)
     if weighted:
         rf.setWeightCol("weight")
     return rf
@@ -88,6 +90,12 @@ def training_set(df: DataFrame, columns: list[str]):
         cached.unpersist()
 
 
+def forest_pipeline(train: DataFrame, settings: dict, weighted: bool) -> Pipeline:
+    """Frequent-bucket selection followed by a random forest, as one pipeline."""
+    slicer = selection.bucket_slicer(train)
+    return Pipeline(stages=[slicer, forest(settings, weighted=weighted, features=slicer.getOutputCol())])
+
+
 def fit(estimator, df: DataFrame) -> PipelineModel:
     """Fit one estimator (or pipeline) on cached, spread-out training rows."""
     cols = [c for c in ("vec_id", "doc_id", "label", "weight", "features", "text") if c in df.columns]

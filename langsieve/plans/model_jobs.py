@@ -44,10 +44,10 @@ def fit_kind(kind: str, train: DataFrame, mlp_iterations: int = models.MLP_SETTI
         weighted = labels.class_weights(train, models.LOGISTIC_FOREIGN_EXTRA)
         return models.fit(models.logistic(models.LOGISTIC_SAVED, weighted=True), weighted)
     if kind == "forest":
-        return models.fit(models.forest(models.FOREST_DEFAULT, weighted=False), train)
+        return models.fit(models.forest_pipeline(train, models.FOREST_DEFAULT, weighted=False), train)
     if kind == "forest_weighted":
         weighted = labels.class_weights(train, models.FOREST_FOREIGN_EXTRA)
-        return models.fit(models.forest(models.FOREST_SAVED, weighted=True), weighted)
+        return models.fit(models.forest_pipeline(train, models.FOREST_SAVED, weighted=True), weighted)
     if kind == "mlp":
         return models.fit(models.mlp(max_iter=mlp_iterations), train)
     if kind == "kmeans":
@@ -121,7 +121,11 @@ def refit_best(spark: SparkSession, sf_dir: str, family: str, results: list[dict
     point = {k: best[k] for k in GRIDS[family]}
     train, _ = sides(spark, sf_dir)
     weighted = labels.class_weights(train, EXTRA[family])
-    est = tuning._candidate_estimator(family, point)
+    if family == "forest":
+        settings = {**models.FOREST_SAVED, **point}
+        est = models.forest_pipeline(weighted, settings, weighted=True)
+    else:
+        est = tuning.candidate_estimator(family, point)
     model = models.fit(est, weighted)
     models.save(model, model_path(spark, sf_dir, f"{family}_tuned"), overwrite=True)
     return best, model

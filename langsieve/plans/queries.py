@@ -489,7 +489,8 @@ def model_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     test = test.persist()
     rows = []
     for kind, fit_as in (("logistic", "logistic_weighted"), ("forest", "forest_weighted"), ("mlp", "mlp"), ("kmeans", "kmeans")):
-        model = model_jobs.fit_kind(fit_as, train)
+        # the round trip is what is checked; the network uses the short run recorded with its saved model
+        model = model_jobs.fit_kind(fit_as, train, mlp_iterations=models.MLP_SAVED_RUN_ITERATIONS)
         path = run_dir(spark, "model_load", kind)
         models.save(model, path)
         restored = models.load(path)
