@@ -49,6 +49,21 @@ def foreign_share_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def foreign_share_by_shard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per export shard: documents, labelled documents, foreign documents and their share."""
+    return reports.foreign_share_by_shard(read_corpus(spark, sf_dir), read_doc_langs(spark, sf_dir)).select(
+        "shard", "n_docs", "n_labelled", "n_foreign", "share"
+    )
+
+
+def detector_profile_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Detector's current label against the profile-detected language, counted per document."""
+    corpus = read_corpus(spark, sf_dir)
+    model = langid.fit_profiles(read_samples(spark, sf_dir))
+    detected = langid.detect_or_unknown(unique_docs(corpus, "text"), model)
+    return reports.detector_profile_agreement(corpus, read_doc_langs(spark, sf_dir), detected)
+
+
 def detector_audit_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Detector's current label against human verdicts, counted."""
     return reports.detector_audit_agreement(read_doc_langs(spark, sf_dir), read_audits(spark, sf_dir))

@@ -52,6 +52,28 @@ def foreign_share_by_month(corpus: DataFrame, doc_langs: DataFrame, target: str
     return _foreign_share(labelled_docs(docs, doc_langs, "crawl_month"), "crawl_month", target)
 
 
+def foreign_share_by_shard(corpus: DataFrame, doc_langs: DataFrame, target: str = TARGET_LANG) -> DataFrame:
+    """Per export shard: documents, labelled, foreign and share; a bad crawl shows up as one shard."""
+    return _foreign_share(labelled_docs(corpus, doc_langs, "shard"), "shard", target)
+
+
+def detector_profile_agreement(corpus: DataFrame, doc_langs: DataFrame, detected: DataFrame) -> DataFrame:
+    """Documents counted by (detector's current label, profile-detected language).
+
+    ``detected`` holds (doc_id, lang) from the profile detector for every
+    document. The detector side is null for documents with no label row.
+    Off-diagonal cells show where the two labellers disagree.
+    """
+    cur = labelled_docs(corpus, doc_langs, unlabelled=None).select(
+        "doc_id", F.when(F.col("has_label"), F.col("lang")).alias("detector")
+    )
+    return (
+        cur.join(detected.select("doc_id", F.col("lang").alias("profile")), "doc_id", "inner")
+        .groupBy("detector", "profile")
+        .agg(F.count(F.lit(1)).alias("n_docs"))
+    )
+
+
 def detector_audit_agreement(doc_langs: DataFrame, audits: DataFrame) -> DataFrame:
     """Audit rows counted by (detector's current label, human verdict)."""
     cur = current_labels(doc_langs).select("doc_id", F.col("lang").alias("detected"))
