@@ -21,7 +21,7 @@ from pyspark import StorageLevel
 
 from langsieve import FEATURE_WIDTH
 from langsieve.operators import selection
-from langsieve.session import fit_partitions
+from langsieve.session import ROWS_PER_DENSE_FIT_TASK, ROWS_PER_FIT_TASK, fit_partitions
 
 # Settings recorded with the saved models of the original workflow, and the
 # library defaults used by the unweighted variants.
@@ -73,7 +73,7 @@ def kmeans(distance: str = "euclidean") -> KMeans:
 
 
 @contextlib.contextmanager
-def training_set(df: DataFrame, columns: list[str]):
+def training_set(df: DataFrame, columns: list[str], rows_per_task: int = ROWS_PER_FIT_TASK):
     """The training rows spread over sized partitions and cached for iterative fits.
 
     Inputs often arrive as a few large row groups; the repartition gives every
@@ -82,7 +82,7 @@ def training_set(df: DataFrame, columns: list[str]):
     """
     spark = df.sparkSession
     rows = df.select(*columns)
-    parts = fit_partitions(spark, rows.count())
+    parts = fit_partitions(spark, rows.count(), rows_per_task)
     cached = rows.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield cached
@@ -96,10 +96,17 @@ def forest_pipeline(train: DataFrame, settings: dict, weighted: bool) -> Pipelin
     return Pipeline(stages=[slicer, forest(settings, weighted=weighted, features=slicer.getOutputCol())])
 
 
-def fit(estimator, df: DataFrame) -> PipelineModel:
-    """Fit one estimator (or pipeline) on cached, spread-out training rows."""
+def fit(estimator, df: DataFrame, rows_per_task: int | None = None) -> PipelineModel:
+    """Fit one estimator (or pipeline) on cached, spread-out training rows.
+
+    Learners that densify rows get small tasks unless told otherwise.
+    """
     cols = [c for c in ("vec_id", "doc_id", "label", "weight", "features", "text") if c in df.columns]
-    with training_set(df, cols) as train:
+    stages_in = estimator.getStages() if isinstance(estimator, Pipeline) else [estimator]
+    if rows_per_task is None:
+        dense = any(isinstance(s, MultilayerPerceptronClassifier) for s in stages_in)
+        rows_per_task = ROWS_PER_DENSE_FIT_TASK if dense else ROWS_PER_FIT_TASK
+    with training_set(df, cols, rows_per_task) as train:
         stages = estimator.getStages() if isinstance(estimator, Pipeline) else [estimator]
         return Pipeline(stages=stages).fit(train)
 

@@ -80,11 +80,15 @@ def target_partitions(spark: SparkSession) -> int:
 # tasks should carry enough rows to outweigh that; beyond a few million rows
 # every core gets a partition.
 ROWS_PER_FIT_TASK = 50_000
+# Rows per task for learners that make every row dense (the multilayer
+# perceptron stacks 128-row blocks into full-width matrices): each row costs
+# width x hidden multiply-adds per pass, so tasks stay small and all cores work.
+ROWS_PER_DENSE_FIT_TASK = 512
 
 
-def fit_partitions(spark: SparkSession, n_rows: int) -> int:
+def fit_partitions(spark: SparkSession, n_rows: int, rows_per_task: int = ROWS_PER_FIT_TASK) -> int:
     """Partitions for fitting ``n_rows``: ceil(n / rows per task), at most one per core."""
-    return max(1, min(target_partitions(spark), math.ceil(n_rows / ROWS_PER_FIT_TASK)))
+    return max(1, min(target_partitions(spark), math.ceil(n_rows / rows_per_task)))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
