@@ -14,6 +14,7 @@ from langsieve import TARGET_LANG
 from langsieve.functions.keys import is_test
 from langsieve.functions.text import is_blank, non_empty_tokens, normalize_code, normalize_verdict, tokens
 from langsieve.operators.features import token_buckets
+from langsieve.operators.joins import split_hot_join
 from langsieve.operators.labels import current_labels, labelled_docs
 from langsieve.sources.tables import unique_docs
 
@@ -142,8 +143,8 @@ def exact_duplicate_texts(corpus: DataFrame) -> DataFrame:
     """Documents whose exact text is held by at least one other document.
 
     A text held by a third of the corpus stays cheap: the group statistics are
-    a partial aggregate, and the join back on the text key is split by AQE's
-    skew handling.
+    a partial aggregate, and the join back on the text key handles hot texts
+    map-side (``split_hot_join``).
     """
     docs = _keyed_docs(corpus)
     groups = (
@@ -151,14 +152,15 @@ def exact_duplicate_texts(corpus: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("group_id"), F.count(F.lit(1)).alias("n_copies"))
         .where(F.col("n_copies") >= 2)
     )
-    return docs.join(groups, "tkey", "inner").select("doc_id", "group_id", "n_copies")
+    return split_hot_join(docs, groups, "tkey", "n_copies").select("doc_id", "group_id", "n_copies")
 
 
 def split_leakage(corpus: DataFrame) -> DataFrame:
     """Test-side documents whose exact text also occurs on the training side."""
     docs = _keyed_docs(corpus).withColumn("test", is_test("doc_id"))
     train = docs.where(~F.col("test")).groupBy("tkey").agg(F.count(F.lit(1)).alias("n_train_copies"))
-    return docs.where(F.col("test")).join(train, "tkey", "inner").select("doc_id", "n_train_copies")
+    test = docs.where(F.col("test"))
+    return split_hot_join(test, train, "tkey", "n_train_copies").select("doc_id", "n_train_copies")
 
 
 def _doc_tokens(corpus: DataFrame, doc_langs: DataFrame) -> DataFrame:

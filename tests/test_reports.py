@@ -97,3 +97,14 @@ def test_exact_duplicates_keep_case_and_space(spark):
     corpus = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: (r.group_id, r.n_copies) for r in reports.exact_duplicate_texts(corpus).collect()}
     assert got == {1: (1, 2), 2: (1, 2)}
+
+
+def test_split_hot_join_equals_plain_join(spark):
+    from langsieve.operators.joins import split_hot_join
+
+    # made-up rows: key 'h' is hot (5 rows), the rest are cold
+    rows = spark.createDataFrame([(i, "h" if i < 5 else f"c{i % 3}") for i in range(12)], "id long, k string")
+    stats = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"))
+    got = sorted(split_hot_join(rows, stats, "k", "n", hot_rows=3).select("id", "k", "n", "first").collect())
+    want = sorted(rows.join(stats, "k").select("id", "k", "n", "first").collect())
+    assert got == want
