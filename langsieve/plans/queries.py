@@ -629,7 +629,8 @@ def train_kmeans_pair(spark: SparkSession, sf_dir: str) -> DataFrame:
     parts = []
     for name, kind, rows in (("all", "kmeans", train), ("balanced", "kmeans_balanced", balanced)):
         model = model_jobs.fit_and_save(spark, sf_dir, kind, train)
-        parts.append(model.transform(rows).groupBy(F.col("cluster").cast("int").alias("cluster")).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("model"), "cluster", "n"))
+        counts = model.transform(rows).agg(*[F.count_if(F.col("cluster") == c).alias(f"n{c}") for c in (0, 1)])
+        parts.append(counts.select(F.lit(name).alias("model"), F.expr("stack(2, 0, n0, 1, n1) AS (cluster, n)")))
     return parts[0].unionByName(parts[1])
 
 

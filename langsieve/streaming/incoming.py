@@ -113,7 +113,7 @@ def detect_incoming(spark: SparkSession, source: str, samples: DataFrame, sink:
         _run(deliveries.writeStream.foreachBatch(per_batch), checkpoint)
     finally:
         model.table.unpersist()
-    return spark.read.schema(T.StructType([*LANG_SCHEMA.fields, T.StructField("batch", T.StringType())])).parquet(sink).drop("batch")
+    return keyed_table.read_log(spark, sink, LANG_SCHEMA).drop("batch")
 
 
 WINDOW_SCHEMA = T.StructType(
@@ -170,11 +170,23 @@ def foreign_rate_windows(
         _run(deliveries.writeStream.foreachBatch(per_batch), checkpoint)
     finally:
         model.table.unpersist()
+    print(f"late or undated messages dropped: {keyed_table.read_log(spark, late_sink, LATE_SCHEMA).count()}")
     return window_counts(spark, sink)
 
 
+LATE_SCHEMA = T.StructType(
+    [
+        T.StructField("msg_id", T.LongType()),
+        T.StructField("doc_id", T.LongType()),
+        T.StructField("host", T.StringType()),
+        T.StructField("event_ts", T.TimestampType()),
+        T.StructField("arrival_ts", T.TimestampType()),
+    ]
+)
+
+
 def window_counts(spark: SparkSession, sink: str) -> DataFrame:
-    log = spark.read.schema(T.StructType([*WINDOW_SCHEMA.fields, T.StructField("batch", T.StringType())])).parquet(sink)
+    log = keyed_table.read_log(spark, sink, WINDOW_SCHEMA)
     return log.groupBy("window_start", "host").agg(
         F.sum("n_msgs").cast("long").alias("n_msgs"), F.sum("n_foreign").cast("long").alias("n_foreign")
     )
