@@ -55,13 +55,14 @@ def normalize_verdict(verdict) -> Column:
     return F.lower(F.regexp_replace(_col(verdict), r"^\s+|\s+\z", ""))
 
 
-def gram_text(text, max_chars: int = 2000) -> Column:
+def gram_text(text, max_chars: int | None = 2000) -> Column:
     """Text prepared for character n-grams.
 
-    The first ``max_chars`` code points, lower-cased, with every maximal run
-    of non-letters (anything outside Unicode category L) turned into one space.
+    The first ``max_chars`` code points (the whole text when None), lower-cased,
+    with every maximal run of non-letters (anything outside Unicode category L)
+    turned into one space.
     """
-    head = F.substring(_col(text), 1, max_chars)
+    head = _col(text) if max_chars is None else F.substring(_col(text), 1, max_chars)
     return F.regexp_replace(F.lower(head), r"\P{L}+", " ")
 
 

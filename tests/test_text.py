@@ -58,3 +58,9 @@ def test_normalize_code_and_blank(spark):
     assert [r.n for r in df.select(normalize_code("c").alias("n")).collect()] == ["tr", "tr", "tr", "unk", "de"]
     df2 = spark.createDataFrame([(None,), ("",), (" \t\n",), ("\xa0",), ("a",)], "t string")
     assert [r.b for r in df2.select(is_blank("t").alias("b")).collect()] == [True, True, True, False, False]
+
+
+def test_gram_text_can_read_whole_texts(spark):
+    text = "é" * 1999 + "xy"
+    df = spark.createDataFrame([(text,)], "text string")
+    assert df.select(gram_text("text", None).alias("p")).first().p == text
