@@ -9,22 +9,19 @@ back.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from langsieve import TARGET_LANG
 from langsieve.functions.keys import is_test, side
 from langsieve.functions.text import contains_any, normalize_code, tokens
 from langsieve.operators import features, labels, langid, metrics, models, sampling
 from langsieve.plans import corpus_jobs, model_jobs, reports
 from langsieve.session import input_key, path_exists, run_dir, work_dir
 from langsieve.sources import corpus_io, keyed_table
-from langsieve.sources.schemas import CORPUS_SCHEMA, DOC_LANGS_SCHEMA, LABELLED_SCHEMA
+from langsieve.sources.schemas import CORPUS_SCHEMA
 from langsieve.sources.tables import read_audits, read_corpus, read_doc_langs, read_samples, table_path, unique_docs
-from langsieve.sources.vectors import checked_vectors, n_entries, read_vectors, valid_examples, with_side, write_quarantine
+from langsieve.sources.vectors import checked_vectors, n_entries, read_vectors, write_quarantine
 from langsieve.streaming import incoming
 
 # -- corpus and label reports ----------------------------------------------------------------

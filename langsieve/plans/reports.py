@@ -16,7 +16,6 @@ from langsieve.functions.text import is_blank, non_empty_tokens, normalize_code,
 from langsieve.operators.features import token_buckets
 from langsieve.operators.joins import split_hot_join
 from langsieve.operators.labels import current_labels, labelled_docs
-from langsieve.sources.tables import unique_docs
 
 TOP_TOKENS = 20
 TOPK_SALTS = 64

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from langsieve.functions.keys import is_test, side
+from langsieve.functions.keys import side
 from langsieve.operators import labels, sampling
 
 T0 = dt.datetime(2022, 1, 1)

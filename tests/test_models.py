@@ -8,7 +8,6 @@ import tempfile
 
 import pytest
 from pyspark.ml.linalg import SparseVector
-from pyspark.sql import functions as F
 
 from langsieve import FEATURE_WIDTH
 from langsieve.operators import labels, models, sampling

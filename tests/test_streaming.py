@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-from pyspark.sql import functions as F
 
 from langsieve.sources.schemas import INCOMING_SCHEMA
 from langsieve.streaming import incoming

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from langsieve.functions.text import char_grams, gram_text, is_blank, normalize_code, tokens
 
