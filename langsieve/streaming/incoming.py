@@ -43,25 +43,26 @@ def read_incoming(spark: SparkSession, source: str, files_per_batch: int | None
     return reader.parquet(source)
 
 
-def _first_delivery(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a message's earliest delivery once; later deliveries emit nothing."""
-    if state.exists:
-        return
-    batch = pd.concat(list(frames), ignore_index=True)
-    first = batch.sort_values("arrival_ts", kind="stable").head(1)
-    state.update((True,))
-    yield first
-
-
 def first_deliveries(stream: DataFrame) -> DataFrame:
     """Each msg_id once, as its earliest delivery, however batches are cut.
 
     State per message is one boolean in the state store. Within a batch all
     deliveries of a message meet in one group, so the earliest is chosen
-    exactly whatever their order inside the batch.
+    exactly whatever their order inside the batch. The state function is
+    defined here so that it ships to executors by value, without the package
+    having to be installed there.
     """
+
+    def first_delivery(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            return
+        batch = pd.concat(list(frames), ignore_index=True)
+        first = batch.sort_values("arrival_ts", kind="stable").head(1)
+        state.update((True,))
+        yield first
+
     return stream.groupBy("msg_id").applyInPandasWithState(
-        _first_delivery,
+        first_delivery,
         outputStructType=INCOMING_SCHEMA,
         stateStructType="seen boolean",
         outputMode="append",
