@@ -14,6 +14,7 @@ import json
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Tokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from pyspark import StorageLevel
 
 from langsieve import FEATURE_WIDTH
 from langsieve.operators import selection
-from langsieve.session import ROWS_PER_DENSE_FIT_TASK, ROWS_PER_FIT_TASK, fit_partitions
+from langsieve.session import ROWS_PER_DENSE_FIT_TASK, ROWS_PER_FIT_TASK, ROWS_PER_TEXT_TASK, fit_partitions
 
 # Settings recorded with the saved models of the original workflow, and the
 # library defaults used by the unweighted variants.
@@ -106,9 +107,36 @@ def fit(estimator, df: DataFrame, rows_per_task: int | None = None) -> PipelineM
     if rows_per_task is None:
         dense = any(isinstance(s, MultilayerPerceptronClassifier) for s in stages_in)
         rows_per_task = ROWS_PER_DENSE_FIT_TASK if dense else ROWS_PER_FIT_TASK
+    if any(isinstance(s, Tokenizer) for s in stages_in[:-1]):
+        return _fit_from_text(stages_in, df.select(*cols), rows_per_task)
     with training_set(df, cols, rows_per_task) as train:
-        stages = estimator.getStages() if isinstance(estimator, Pipeline) else [estimator]
-        return Pipeline(stages=stages).fit(train)
+        return Pipeline(stages=stages_in).fit(train)
+
+
+def _fit_from_text(stages: list, rows: DataFrame, rows_per_task: int) -> PipelineModel:
+    """Fit text-to-features stages on many small tasks, the learner on few large ones.
+
+    Featurised rows are cached before being coalesced, so tokenising stays
+    spread out while each solver iteration merges few per-task gradients.
+    """
+    spark = rows.sparkSession
+    n_rows = rows.count()
+    text_rows = rows.repartition(fit_partitions(spark, n_rows, ROWS_PER_TEXT_TASK)).persist(StorageLevel.MEMORY_AND_DISK)
+    learner = stages[-1]
+    needed = [learner.getFeaturesCol(), learner.getLabelCol()]
+    if learner.hasParam("weightCol") and learner.isDefined("weightCol"):
+        needed.append(learner.getWeightCol())
+    try:
+        prefix = Pipeline(stages=stages[:-1]).fit(text_rows)
+        featurised = prefix.transform(text_rows).select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            featurised.count()
+            final = learner.fit(featurised.coalesce(fit_partitions(spark, n_rows, rows_per_task)))
+        finally:
+            featurised.unpersist()
+    finally:
+        text_rows.unpersist()
+    return PipelineModel(stages=[*prefix.stages, final])
 
 
 def _last(model: PipelineModel):

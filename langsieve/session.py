@@ -84,6 +84,9 @@ ROWS_PER_FIT_TASK = 50_000
 # perceptron stacks 128-row blocks into full-width matrices): each row costs
 # width x hidden multiply-adds per pass, so tasks stay small and all cores work.
 ROWS_PER_DENSE_FIT_TASK = 512
+# Rows per task when a pipeline turns raw text into features: tokenising and
+# hashing whole documents is heavy, so that part runs on more, smaller tasks.
+ROWS_PER_TEXT_TASK = 1_000
 
 
 def fit_partitions(spark: SparkSession, n_rows: int, rows_per_task: int = ROWS_PER_FIT_TASK) -> int:
