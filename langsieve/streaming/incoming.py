@@ -103,7 +103,6 @@ def detect_incoming(spark: SparkSession, source: str, samples: DataFrame, sink:
     partition of the sink, so a retried epoch replaces its output.
     """
     model = langid.fit_profiles(samples)
-    model.table = model.table.persist()
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
         labelled = langid.detect_or_unknown(batch, model, id_col="msg_id", keep=["doc_id", "host"])
@@ -113,7 +112,7 @@ def detect_incoming(spark: SparkSession, source: str, samples: DataFrame, sink:
         deliveries = first_deliveries(read_incoming(spark, source, files_per_batch, pattern))
         _run(deliveries.writeStream.foreachBatch(per_batch), checkpoint)
     finally:
-        model.table.unpersist()
+        model.release()
     return keyed_table.read_log(spark, sink, LANG_SCHEMA).drop("batch")
 
 
@@ -147,7 +146,6 @@ def foreign_rate_windows(
     and is the same however the stream was cut into epochs.
     """
     model = langid.fit_profiles(samples)
-    model.table = model.table.persist()
     on_time = F.col("event_ts").isNotNull() & (F.col("arrival_ts") <= F.col("event_ts") + F.expr(f"INTERVAL {LATE_AFTER}"))
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
@@ -170,7 +168,7 @@ def foreign_rate_windows(
         deliveries = first_deliveries(read_incoming(spark, source, files_per_batch, pattern))
         _run(deliveries.writeStream.foreachBatch(per_batch), checkpoint)
     finally:
-        model.table.unpersist()
+        model.release()
     print(f"late or undated messages dropped: {keyed_table.read_log(spark, late_sink, LATE_SCHEMA).count()}")
     return window_counts(spark, sink)
 
