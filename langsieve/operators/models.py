@@ -24,15 +24,15 @@ from langsieve import FEATURE_WIDTH
 from langsieve.operators import selection
 from langsieve.session import ROWS_PER_DENSE_FIT_TASK, ROWS_PER_FIT_TASK, ROWS_PER_TEXT_TASK, fit_partitions
 
-# Settings recorded with the saved models of the original workflow, and the
-# library defaults used by the unweighted variants.
+# Settings of the weighted (saved) model variants, and the library defaults
+# used by the unweighted variants.
 LOGISTIC_SAVED = {"regParam": 0.001, "elasticNetParam": 0.0, "fitIntercept": False, "maxIter": 100, "tol": 1e-6, "standardization": True, "threshold": 0.5}
 LOGISTIC_DEFAULT = {"regParam": 0.0, "elasticNetParam": 0.0, "fitIntercept": True, "maxIter": 100, "tol": 1e-6, "standardization": True, "threshold": 0.5}
 FOREST_SAVED = {"numTrees": 2, "maxDepth": 3, "maxBins": 8, "subsamplingRate": 0.1, "impurity": "gini", "bootstrap": True, "featureSubsetStrategy": "auto"}
 FOREST_DEFAULT = {"numTrees": 20, "maxDepth": 5, "maxBins": 32, "subsamplingRate": 1.0, "impurity": "gini", "bootstrap": True, "featureSubsetStrategy": "auto"}
 MLP_SETTINGS = {"hidden": 4, "maxIter": 500, "blockSize": 128, "seed": 1234, "tol": 1e-6, "solver": "l-bfgs"}
 KMEANS_SETTINGS = {"k": 2, "initMode": "random", "initSteps": 2, "maxIter": 20, "tol": 1e-4, "seed": 0, "distanceMeasure": "euclidean"}
-MLP_SAVED_RUN_ITERATIONS = 10  # iterations recorded with the saved network of the original workflow
+MLP_SAVED_RUN_ITERATIONS = 10  # iterations of the short network run used for save/load round trips
 FOREST_SEED = 7
 LOGISTIC_FOREIGN_EXTRA = 4.0  # foreign rows weigh 5
 FOREST_FOREIGN_EXTRA = 9.0  # foreign rows weigh 10

@@ -11,7 +11,7 @@ from langsieve.operators import features
 
 
 def murmur3_x86_32(data: bytes, seed: int = 42) -> int:
-    """Standard MurmurHash3 x86 32-bit, as a signed integer (brute-force reference)."""
+    """Standard MurmurHash3 x86 32-bit in plain Python, as a signed integer."""
     c1, c2 = 0xCC9E2D51, 0x1B873593
     h = seed & 0xFFFFFFFF
     n = len(data) // 4
@@ -49,7 +49,7 @@ def test_known_buckets():
     assert [bucket(t) for t in ["a", "b", "c", "the", "için", "test", ""]] == [107107, 148981, 74920, 95889, 245095, 188762, 249180]
 
 
-def test_token_buckets_match_reference_hash(spark, sf001):
+def test_token_buckets_match_python_hash(spark, sf001):
     from langsieve.sources.tables import read_corpus
     from langsieve.functions.text import tokens
 
