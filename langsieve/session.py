@@ -15,7 +15,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a session running these jobs should have; tests and the timing
 # script build their sessions from them. AQE re-plans shuffles at run time and
@@ -65,6 +65,43 @@ def run_dir(spark: SparkSession, *parts: str) -> str:
     return work_dir(spark, *parts, uuid.uuid4().hex[:12])
 
 
+def scratch_dir(spark: SparkSession, *parts: str) -> str:
+    """A new folder for intermediate tables, deleted when the session's JVM exits.
+
+    All of a session's scratch folders lie under one folder named by its
+    application id, which this session alone creates and marks for deletion.
+    """
+    root = work_dir(spark, "scratch", spark.sparkContext.applicationId)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(hpath)
+    fs.deleteOnExit(hpath)
+    return "/".join([root, *parts, uuid.uuid4().hex[:12]])
+
+
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def written(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` once as a scratch table in the shared folder and read it back.
+
+    Later stages then start from files that every executor can read, so a lost
+    executor costs no recomputation of what came before. The shuffle files of
+    the write are dropped as soon as it ends.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        writer = df.write.partitionBy(partition_by) if partition_by else df.write
+        writer.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def input_key(path: str) -> str:
     """Short stable digest of an input folder, to key saved artefacts by input."""
     return hashlib.sha1(os.path.abspath(path).encode("utf-8")).hexdigest()[:12]
