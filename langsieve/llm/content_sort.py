@@ -22,8 +22,15 @@ SPLITTER_CHARS = 16
 
 
 def normalised(text: Column) -> Column:
-    """Null as empty, and every run of ASCII white space as one space."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
+    """Null as empty, and every run of ASCII white space as one space.
+
+    Most texts hold no run, so plain replacements do, and only the others go
+    through a regular expression.
+    """
+    spaced = F.coalesce(text, F.lit(""))
+    for blank in "\t\n\x0b\x0c\r":
+        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
+    return F.when(F.contains(spaced, F.lit("  ")), F.regexp_replace(spaced, " {2,}", " ")).otherwise(spaced)
 
 
 def find_copies(docs: DataFrame) -> DataFrame:
@@ -50,10 +57,11 @@ def find_copies(docs: DataFrame) -> DataFrame:
         .withColumn("hash", F.xxhash64("text"))
     )
     order = ["prefix", "hash", "slice"]
-    equal = Window.partitionBy(*order, "text")
+    in_order = Window.partitionBy(*order, "text").orderBy(F.col("doc_id").asc_nulls_last())
+    equal = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         sliced.repartitionByRange(*order)
-        .withColumn("place", F.row_number().over(equal.orderBy(F.col("doc_id").asc_nulls_last())))
+        .withColumn("place", F.row_number().over(in_order))
         .withColumn("keep_id", F.coalesce("first_id", F.min("doc_id").over(equal)))
         .withColumn("group_size", F.coalesce("n", F.count(F.lit(1)).over(equal)))
         .select(
