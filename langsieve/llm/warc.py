@@ -67,33 +67,29 @@ def with_record_types(payloads: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -
     without an id are always responses.
     """
     body = F.coalesce("payload", F.lit(b""))
-    rows = payloads.select("record_id", "target_uri", body.alias("payload"), F.xxhash64(body).alias("quick"))
-    # One narrow row per record: payloads are read again only to be written.
-    keys = rows.select(
+    rows = payloads.select(
         "record_id",
-        "quick",
-        F.octet_length("payload").cast("long").alias("payload_bytes"),
-        F.sha2("payload", 256).alias("payload_digest"),
+        "target_uri",
+        body.alias("payload"),
+        F.octet_length(body).cast("long").alias("payload_bytes"),
+        F.sha2(body, 256).alias("payload_digest"),
     )
-    keys = written(keys.distinct(), "payload-digests")
+    # One narrow row per record finds the revisits. Written out, their size is
+    # known, and payloads are shuffled only if they are too many to broadcast.
+    keys = written(rows.where(F.col("payload_bytes") >= min_bytes).select("record_id", "payload_digest"), "payload-digests")
     firsts = (
-        keys.where(F.col("payload_bytes") >= min_bytes)
-        .groupBy("payload_digest")
-        .agg(F.min("record_id").alias("first"), F.count(F.lit(1)).alias("n"))
+        keys.groupBy("payload_digest")
+        .agg(F.min("record_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
         .where("n > 1")
     )
     revisits = (
         split_hot_join(keys, firsts, "payload_digest", "n")
-        .where(F.col("record_id") > F.col("first"))
-        .select(F.col("record_id").alias("id"), F.col("quick").alias("q"), F.col("first").alias("refers_to"))
-    )
-    described = keys.join(revisits, (F.col("record_id") == F.col("id")) & (F.col("quick") == F.col("q")), "left").select(
-        F.col("record_id").alias("id"), F.col("quick").alias("q"), "payload_bytes", "payload_digest", "refers_to"
+        .where(F.col("record_id") > F.col("refers_to"))
+        .select("record_id", "payload_digest", "refers_to")
+        .distinct()
     )
-    return (
-        rows.join(described, F.col("record_id").eqNullSafe(F.col("id")) & (F.col("quick") == F.col("q")))
-        .drop("id", "q", "quick")
-        .withColumn("record_type", F.when(F.col("refers_to").isNull(), "response").otherwise("revisit"))
+    return rows.join(written(revisits, "revisits"), ["record_id", "payload_digest"], "left").withColumn(
+        "record_type", F.when(F.col("refers_to").isNull(), "response").otherwise("revisit")
     )
 
 
