@@ -30,7 +30,7 @@ KEEP_FROM = 0.5
 FEATURES = (
     "log words", "distinct words", "most frequent word", "capitals", "symbols", "digits", "word length", "line length",
     "all-capital words", "words ending in symbols", "lone bars", "distinct lines",
-)
+)
 
 
 def text_statistics(text: str | None) -> list[float]:

@@ -23,6 +23,7 @@ import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame
@@ -60,23 +61,25 @@ def with_record_types(payloads: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -
     """Decide which records carry their payload and which revisit another one.
 
     ``payloads`` has record_id (any ordered type), target_uri and payload
-    (binary; null counts as empty). Adds payload_bytes, payload_digest (bare
-    SHA-256), record_type and refers_to. Of records with equal payloads of at
+    (binary; null counts as empty). Adds payload_bytes, record_type and, for
+    revisits, refers_to and payload_digest (bare SHA-256). Of records with equal payloads of at
     least ``min_bytes`` bytes, those with the smallest id are responses and the
     others refer to it. Rows that repeat an id keep their own record each; rows
     without an id are always responses.
     """
     body = F.coalesce("payload", F.lit(b""))
     rows = payloads.select(
-        "record_id",
-        "target_uri",
-        body.alias("payload"),
-        F.octet_length(body).cast("long").alias("payload_bytes"),
-        F.sha2(body, 256).alias("payload_digest"),
-    )
+        "record_id", "target_uri", body.alias("payload"), F.octet_length(body).cast("long").alias("payload_bytes")
+    ).withColumn("quick", F.xxhash64("payload"))
+
+    @F.pandas_udf("string")
+    def sha256(payloads: pd.Series) -> pd.Series:
+        return payloads.map(lambda payload: hashlib.sha256(payload).hexdigest())
+
     # One narrow row per record finds the revisits. Written out, their size is
     # known, and payloads are shuffled only if they are too many to broadcast.
-    keys = written(rows.where(F.col("payload_bytes") >= min_bytes).select("record_id", "payload_digest"), "payload-digests")
+    long_enough = rows.where(F.col("payload_bytes") >= min_bytes)
+    keys = written(long_enough.select("record_id", "quick", sha256("payload").alias("payload_digest")), "payload-digests")
     firsts = (
         keys.groupBy("payload_digest")
         .agg(F.min("record_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
@@ -85,10 +88,10 @@ def with_record_types(payloads: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -
     revisits = (
         split_hot_join(keys, firsts, "payload_digest", "n")
         .where(F.col("record_id") > F.col("refers_to"))
-        .select("record_id", "payload_digest", "refers_to")
+        .select("record_id", "quick", "payload_digest", "refers_to")
         .distinct()
     )
-    return rows.join(written(revisits, "revisits"), ["record_id", "payload_digest"], "left").withColumn(
+    return rows.join(written(revisits, "revisits"), ["record_id", "quick"], "left").withColumn(
         "record_type", F.when(F.col("refers_to").isNull(), "response").otherwise("revisit")
     )
 
@@ -141,7 +144,6 @@ def _headers(row: dict, date: str) -> bytes:
         f"WARC-Type: {row['record_type']}",
         f"WARC-Record-ID: {_urn(row['record_id'])}",
         f"WARC-Date: {date}",
-        f"WARC-Payload-Digest: sha256:{row['payload_digest']}",
         "Content-Type: application/http;msgtype=response",
         f"Content-Length: {len(http) + (0 if revisit else row['payload_bytes'])}",
     ]
@@ -150,6 +152,7 @@ def _headers(row: dict, date: str) -> bytes:
     if revisit:
         lines += [
             "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
+            f"WARC-Payload-Digest: sha256:{row['payload_digest']}",
             f"WARC-Refers-To: {_urn(row['refers_to'])}",
             f"X-Payload-Length: {row['payload_bytes']}",
         ]
@@ -160,19 +163,19 @@ def write_archives(chunks: DataFrame, folder: str) -> DataFrame:
     """Write a chunk table as ``.warc.gz`` files, one per partition; return their manifest.
 
     Chunks of a record must be adjacent and in order within a partition, as
-    ``to_chunks`` leaves them. A payload whose bytes do not match its declared
-    digest fails the job.
+    ``to_chunks`` leaves them. A payload that is not as long as declared fails the
+    job.
     """
     date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = _store(folder)
         store.create_dir(base, recursive=True)
-        path, out, n, member, row, digest = f"{base}/{uuid.uuid4().hex}.warc.gz", None, 0, None, None, None
+        path, out, n, member, row, missing = f"{base}/{uuid.uuid4().hex}.warc.gz", None, 0, None, None, 0
 
         def close_record() -> None:
-            if row["record_type"] != "revisit" and digest.hexdigest() != row["payload_digest"]:
-                raise ValueError(f"payload of record {row['record_id']} does not match its digest")
+            if missing:
+                raise ValueError(f"payload of record {row['record_id']} is not as long as declared")
             out.write(member.compress(b"\r\n\r\n") + member.flush())
 
         for batch in batches:
@@ -183,11 +186,12 @@ def write_archives(chunks: DataFrame, folder: str) -> DataFrame:
                     out = out or store.open_output_stream(path, compression=None)
                     if member:
                         close_record()
-                    row, n, digest = head, n + 1, hashlib.sha256()
+                    row, n = head, n + 1
+                    missing = 0 if head["record_type"] == "revisit" else head["payload_bytes"]
                     member = zlib.compressobj(GZIP_LEVEL, zlib.DEFLATED, 31)
                     out.write(member.compress(_headers(row, date)))
                 piece = data[i].as_buffer()
-                digest.update(piece)
+                missing -= len(piece)
                 out.write(member.compress(piece))
         if out:
             close_record()
