@@ -78,7 +78,9 @@ def char_grams(prepared, sizes=(1, 2, 3)) -> Column:
     # terminators.
     parts = [F.regexp_extract_all(s, F.lit("(?=(" + "." * n + "))"), 1) for n in sizes]
     allg = F.flatten(F.array(*parts))
-    return F.filter(allg, lambda g: F.trim(g) != F.lit(""))
+    # A look-ahead can start inside a letter beyond U+FFFF; such half letters come
+    # out as '?', which prepared text never holds.
+    return F.filter(allg, lambda g: (F.trim(g) != F.lit("")) & ~F.contains(g, F.lit("?")))
 
 
 def contains_any(text, needles) -> Column:

@@ -27,14 +27,25 @@ def _stack_cells(extra_cols: list[str], label_name: str, pred_name: str, pred_ty
     return [*extra_cols, F.expr(f"stack(4, {body}) AS ({label_name}, {pred_name}, n)")]
 
 
-def confusion_counts(scored: DataFrame, label: str = "label", prediction: str = "prediction", by: list[str] | None = None) -> DataFrame:
-    """Rows (label, prediction, n) for the four cells, optionally per group in ``by``."""
+def _with_groups(counts: DataFrame, by: list[str], groups: list[str] | None) -> DataFrame:
+    """Add the groups that have no rows, with counts of zero."""
+    if groups is None:
+        return counts
+    named = counts.sparkSession.createDataFrame([(g,) for g in groups], f"{by[0]} string")
+    return named.join(counts, by, "left").fillna(0)
+
+
+def confusion_counts(scored: DataFrame, label: str = "label", prediction: str = "prediction", by: list[str] | None = None, groups: list[str] | None = None) -> DataFrame:
+    """Rows (label, prediction, n) for the four cells, optionally per group in ``by``.
+
+    ``groups`` names the values of a single ``by`` column that always get rows.
+    """
     by = by or []
     agg = scored.groupBy(*by).agg(*_cell_counts(label, prediction)) if by else scored.agg(*_cell_counts(label, prediction))
-    return agg.select(*_stack_cells(by, "label", "prediction"))
+    return _with_groups(agg, by, groups).select(*_stack_cells(by, "label", "prediction"))
 
 
-def cluster_counts(assigned: DataFrame, label: str = "label", cluster: str = "cluster", by: list[str] | None = None) -> DataFrame:
+def cluster_counts(assigned: DataFrame, label: str = "label", cluster: str = "cluster", by: list[str] | None = None, groups: list[str] | None = None) -> DataFrame:
     """Rows (label, cluster, n) for labels 0/1 and cluster ids 0/1, zero-filled."""
     by = by or []
     cells = [
@@ -42,7 +53,7 @@ def cluster_counts(assigned: DataFrame, label: str = "label", cluster: str = "cl
         for i, j in CELLS
     ]
     agg = assigned.groupBy(*by).agg(*cells) if by else assigned.agg(*cells)
-    return agg.select(*_stack_cells(by, "label", "cluster", pred_type="int"))
+    return _with_groups(agg, by, groups).select(*_stack_cells(by, "label", "cluster", pred_type="int"))
 
 
 def balanced_accuracy_expr(n00, n01, n10, n11):

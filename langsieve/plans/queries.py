@@ -32,6 +32,13 @@ def language_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.language_distribution(read_corpus(spark, sf_dir), read_doc_langs(spark, sf_dir))
 
 
+def audit_sample_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per current language, how many documents a human has reviewed."""
+    return reports.audit_sample_coverage(
+        read_corpus(spark, sf_dir), read_doc_langs(spark, sf_dir), read_audits(spark, sf_dir)
+    )
+
+
 def foreign_share_by_host(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per host: documents, labelled documents, foreign documents and their share."""
     return reports.foreign_share_by_host(read_corpus(spark, sf_dir), read_doc_langs(spark, sf_dir)).select(
@@ -139,11 +146,10 @@ def corpus_read_split(spark: SparkSession, sf_dir: str, split: str = "train") ->
 
 
 def corpus_write_jsonl(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Export the corpus as JSON Lines (twice: the second run replaces the first)."""
+    """Export the corpus as JSON Lines and read it back."""
     path = run_dir(spark, "corpus_jsonl")
     docs = unique_docs(read_corpus(spark, sf_dir), "split", "host", "crawl_ts", "text")
     corpus_io.write_jsonl(docs, path)
-    corpus_io.write_jsonl(docs, path)
     schema = T.StructType([f for f in CORPUS_SCHEMA.fields if f.name in {"doc_id", "split", "host", "crawl_ts", "text"}])
     return corpus_io.read_jsonl(spark, path, schema).select("doc_id", "split", "host", "crawl_ts", "text")
 
@@ -165,8 +171,6 @@ def ingest_corpus_validated(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Validate the raw export: clean rows once per document, bad rows quarantined."""
     base = run_dir(spark, "ingest")
     corpus_io.ingest(spark, table_path(sf_dir, "corpus_docs"), f"{base}/clean", f"{base}/quarantine")
-    # a rerun overwrites the same outputs
-    corpus_io.ingest(spark, table_path(sf_dir, "corpus_docs"), f"{base}/clean", f"{base}/quarantine")
     schema = "doc_id bigint, host string, url string, crawl_ts timestamp, text string, split string"
     return spark.read.schema(schema).parquet(f"{base}/clean").select("doc_id", "split", "host", "url", "crawl_ts", "text")
 
@@ -177,7 +181,6 @@ def vectors_write_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     once = vecs.where(F.col("vec_id").isNotNull() & F.col("features").isNotNull()).dropDuplicates(["vec_id"])
     path = run_dir(spark, "vectors_json")
     once.write.mode("overwrite").json(path)
-    once.write.mode("overwrite").json(path)
     back = read_vectors(spark, path, "json")
     u = F.unwrap_udt(F.col("features"))
     return (
@@ -229,14 +232,11 @@ def hashed_term_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def idf_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Document frequency and smoothed IDF per bucket over the whole corpus."""
-    docs = unique_docs(read_corpus(spark, sf_dir), "text").persist()
-    try:
-        n_docs = docs.count()
-        return features.idf_table(features.term_counts(docs), n_docs).select(
-            F.col("bucket").cast("int"), F.col("df").cast("long"), "idf"
-        ).persist()
-    finally:
-        docs.unpersist()
+    corpus = read_corpus(spark, sf_dir)
+    n_docs = unique_docs(corpus).count()
+    return features.idf_table(features.term_counts(unique_docs(corpus, "text")), n_docs).select(
+        F.col("bucket").cast("int"), F.col("df").cast("long"), "idf"
+    )
 
 
 def tfidf_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -469,7 +469,7 @@ def compare_models(spark: SparkSession, sf_dir: str) -> DataFrame:
             )
         ).alias("m"),
     ).select(F.col("m.model").alias("model"), "label", F.col("m.prediction").alias("prediction"))
-    return metrics.confusion_counts(long, by=["model"])
+    return metrics.confusion_counts(long, by=["model"], groups=["logistic", "forest", "mlp", "ensemble_all", "ensemble_any"])
 
 
 def roc_auc_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -604,7 +604,7 @@ def evaluate_lr_rf_ensemble(spark: SparkSession, sf_dir: str) -> DataFrame:
             )
         ).alias("m"),
     ).select(F.col("m.model").alias("model"), "label", F.col("m.prediction").alias("prediction"))
-    return metrics.confusion_counts(long, by=["model"])
+    return metrics.confusion_counts(long, by=["model"], groups=["lr", "rf", "ensemble"])
 
 
 def train_mlp_saved(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -638,7 +638,7 @@ def evaluate_kmeans(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, kind in (("all", "kmeans"), ("balanced", "kmeans_balanced")):
         model = model_jobs.saved_model(spark, sf_dir, kind)
         parts.append(model.transform(test).withColumn("model", F.lit(name)))
-    return metrics.cluster_counts(parts[0].unionByName(parts[1]), by=["model"])
+    return metrics.cluster_counts(parts[0].unionByName(parts[1]), by=["model"], groups=["all", "balanced"])
 
 
 # -- language identification ---------------------------------------------------------------------
@@ -646,18 +646,18 @@ def evaluate_kmeans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def language_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per-language character n-gram statistics from the sample text."""
-    return langid.language_profiles(read_samples(spark, sf_dir))
+    return langid.language_profiles(read_samples(spark, sf_dir), PREFIX_CHARS)
 
 
 def detect_language(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Most likely language and its score per corpus document with a known gram."""
-    model = langid.fit_profiles(read_samples(spark, sf_dir))
+    model = langid.fit_profiles(read_samples(spark, sf_dir), PREFIX_CHARS)
     return langid.detect(unique_docs(read_corpus(spark, sf_dir), "text"), model)
 
 
 def unknown_language(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every corpus document with its detected language or 'unk'."""
-    model = langid.fit_profiles(read_samples(spark, sf_dir))
+    model = langid.fit_profiles(read_samples(spark, sf_dir), PREFIX_CHARS)
     return langid.detect_or_unknown(unique_docs(read_corpus(spark, sf_dir), "text"), model)
 
 
@@ -704,9 +704,9 @@ def score_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
 def write_clean_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the corpus without foreign-labelled documents, partitioned by split."""
     base = run_dir(spark, "clean_corpus")
-    args = (read_corpus(spark, sf_dir), read_doc_langs(spark, sf_dir), f"{base}/kept", f"{base}/removed")
-    corpus_jobs.clean_corpus(*args)
-    return corpus_jobs.clean_corpus(*args)
+    return corpus_jobs.clean_corpus(
+        read_corpus(spark, sf_dir), read_doc_langs(spark, sf_dir), f"{base}/kept", f"{base}/removed"
+    )
 
 
 LABEL_TABLE_SCHEMA = T.StructType(
@@ -722,13 +722,12 @@ LABEL_TABLE_SCHEMA = T.StructType(
 
 
 def upsert_doc_langs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge label rows into a keyed table of current labels (twice: idempotent)."""
+    """Merge label rows into a keyed table of current labels."""
     table = run_dir(spark, "doc_langs_current")
     rows = read_doc_langs(spark, sf_dir).select(
         "doc_id", "detected_at", "label_row_id", normalize_code("lang").alias("lang"), "confidence", "detector"
     )
     keyed_table.merge_batch(rows, table, "load-1")
-    keyed_table.merge_batch(rows, table, "load-2")
     cur = keyed_table.read_current(spark, table, LABEL_TABLE_SCHEMA, ["doc_id"], ["detected_at", "label_row_id"])
     return cur.select("doc_id", "lang", "confidence", "detector", "detected_at")
 
@@ -736,43 +735,50 @@ def upsert_doc_langs(spark: SparkSession, sf_dir: str) -> DataFrame:
 # -- streams -------------------------------------------------------------------------------------
 
 
-INCOMING = "incoming_docs.parquet"
+# The five fixed-prefix language queries read this much of each text.
+PREFIX_CHARS = 2000
+
+
+def _incoming_path(folder: str) -> str:
+    """The incoming table as a stream source, whether it is one file or a folder of parts."""
+    return table_path(folder, "incoming_docs") + "*"
 
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = run_dir(spark, "streams", name)
+def _stream_dirs(spark: SparkSession, sf_dir: str, name: str) -> tuple[str, str]:
+    """Sink and checkpoint of a job over one input, the same on every call, so a rerun resumes."""
+    base = work_dir(spark, "streams", input_key(sf_dir), name)
     return f"{base}/sink", f"{base}/checkpoint"
 
 
 def stream_dedup_incoming(spark: SparkSession, sf_dir: str) -> DataFrame:
     """First delivery of every incoming message, through a checkpointed stream."""
-    sink, ckpt = _stream_dirs(spark, "dedup")
-    return incoming.dedup_incoming(spark, sf_dir, sink, ckpt, pattern=INCOMING)
+    sink, ckpt = _stream_dirs(spark, sf_dir, "dedup")
+    return incoming.dedup_incoming(spark, _incoming_path(sf_dir), sink, ckpt)
 
 
 def detect_incoming_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language of each incoming message, once per message."""
-    sink, ckpt = _stream_dirs(spark, "detect")
-    return incoming.detect_incoming(spark, sf_dir, read_samples(spark, sf_dir), sink, ckpt, pattern=INCOMING)
+    sink, ckpt = _stream_dirs(spark, sf_dir, "detect")
+    return incoming.detect_incoming(spark, _incoming_path(sf_dir), read_samples(spark, sf_dir), sink, ckpt, max_chars=PREFIX_CHARS)
 
 
 def stream_foreign_rate_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly per-host counts of arriving and foreign pages; late messages reported."""
-    sink, ckpt = _stream_dirs(spark, "windows")
+    sink, ckpt = _stream_dirs(spark, sf_dir, "windows")
     return incoming.foreign_rate_windows(
-        spark, sf_dir, read_samples(spark, sf_dir), sink, sink + "_late", ckpt, pattern=INCOMING
+        spark, _incoming_path(sf_dir), read_samples(spark, sf_dir), sink, sink + "_late", ckpt, max_chars=PREFIX_CHARS
     )
 
 
 def stream_upsert_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Corpus merged with re-crawled and new pages; newest version per document."""
-    table, ckpt = _stream_dirs(spark, "upsert")
+    table, ckpt = _stream_dirs(spark, sf_dir, "upsert")
     incoming.seed_corpus_table(read_corpus(spark, sf_dir), table)
-    return incoming.upsert_corpus(spark, sf_dir, table, ckpt, pattern=INCOMING)
+    return incoming.upsert_corpus(spark, _incoming_path(sf_dir), table, ckpt)
 
 
 def score_incoming_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Foreign flag of each incoming message from the saved flagging model."""
     model = _flag_model(spark, sf_dir)
-    sink, ckpt = _stream_dirs(spark, "score")
-    return incoming.score_incoming(spark, sf_dir, model, sink, ckpt, pattern=INCOMING)
+    sink, ckpt = _stream_dirs(spark, sf_dir, "score")
+    return incoming.score_incoming(spark, _incoming_path(sf_dir), model, sink, ckpt)

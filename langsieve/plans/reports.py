@@ -238,6 +238,14 @@ def hash_bucket_collisions(corpus: DataFrame) -> DataFrame:
     )
 
 
+def audit_sample_coverage(corpus: DataFrame, doc_langs: DataFrame, audits: DataFrame) -> DataFrame:
+    """Per current language: documents, those with any audit verdict, and their share."""
+    audited = audits.select("doc_id").distinct().withColumn("audited", F.lit(1))
+    labelled = labelled_docs(corpus, doc_langs).join(audited, "doc_id", "left")
+    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n_docs"), F.count("audited").alias("n_audited"))
+    return counts.withColumn("share", F.col("n_audited") / F.col("n_docs"))
+
+
 def corpus_count(corpus: DataFrame) -> DataFrame:
     """Stored rows and distinct documents in one aggregate."""
     return corpus.agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("doc_id").alias("n_docs"))

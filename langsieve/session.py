@@ -103,8 +103,12 @@ def written(df: DataFrame, name: str, partition_by: str | None = None) -> DataFr
 
 
 def input_key(path: str) -> str:
-    """Short stable digest of an input folder, to key saved artefacts by input."""
-    return hashlib.sha1(os.path.abspath(path).encode("utf-8")).hexdigest()[:12]
+    """Short stable digest of an input folder, to key saved artefacts by input.
+
+    Only plain local paths are made absolute; addresses with a scheme stay as given.
+    """
+    address = path.rstrip("/") if ":/" in path else os.path.abspath(path)
+    return hashlib.sha1(address.encode("utf-8")).hexdigest()[:12]
 
 
 def target_partitions(spark: SparkSession) -> int:
@@ -114,8 +118,7 @@ def target_partitions(spark: SparkSession) -> int:
 
 # Rows per task for iterative model fitting. Each solver iteration merges one
 # dense gradient (or statistics array) per task, 2 MB at 262,144 features, so
-# tasks should carry enough rows to outweigh that; beyond a few million rows
-# every core gets a partition.
+# tasks should carry enough rows to outweigh that.
 ROWS_PER_FIT_TASK = 50_000
 # Rows per task for learners that make every row dense (the multilayer
 # perceptron stacks 128-row blocks into full-width matrices): each row costs
@@ -127,8 +130,8 @@ ROWS_PER_TEXT_TASK = 1_000
 
 
 def fit_partitions(spark: SparkSession, n_rows: int, rows_per_task: int = ROWS_PER_FIT_TASK) -> int:
-    """Partitions for fitting ``n_rows``: ceil(n / rows per task), at most one per core."""
-    return max(1, min(target_partitions(spark), math.ceil(n_rows / rows_per_task)))
+    """Partitions for fitting ``n_rows``, so that no task grows with the data."""
+    return max(1, math.ceil(n_rows / rows_per_task))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from langsieve.functions.text import is_blank
 from langsieve.sources.schemas import CORPUS_SCHEMA, LABELLED_SCHEMA
 
 
@@ -76,7 +77,7 @@ def validate_corpus(raw: DataFrame) -> DataFrame:
         "reason",
         F.when(F.col("doc_id").isNull(), F.lit("null doc_id"))
         .when(F.col("split").isNull(), F.lit("null split"))
-        .when(F.trim(F.col("split")) == F.lit(""), F.lit("blank split")),
+        .when(is_blank("split"), F.lit("blank split")),
     )
 
 

@@ -95,18 +95,22 @@ LANG_SCHEMA = T.StructType(
 )
 
 
-def detect_incoming(spark: SparkSession, source: str, samples: DataFrame, sink: str, checkpoint: str, files_per_batch: int | None = None, pattern: str | None = None) -> DataFrame:
+def detect_incoming(spark: SparkSession, source: str, samples: DataFrame, sink: str, checkpoint: str, files_per_batch: int | None = None, pattern: str | None = None, max_chars: int | None = None) -> DataFrame:
     """Label each message's language once, appending (msg_id, doc_id, host, lang).
 
     Each epoch is scored by the same batch detector as the corpus, with the
     profile table fitted once and cached; the epoch's rows go to their own
     partition of the sink, so a retried epoch replaces its output.
     """
-    model = langid.fit_profiles(samples)
+    model = langid.fit_profiles(samples, max_chars)
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        labelled = langid.detect_or_unknown(batch, model, id_col="msg_id", keep=["doc_id", "host"])
-        keyed_table.merge_batch(labelled.select("msg_id", "doc_id", "host", "lang"), sink, str(epoch))
+        batch = batch.persist()  # read twice below; the state function should run once
+        try:
+            labelled = langid.detect_or_unknown(batch, model, id_col="msg_id", keep=["doc_id", "host"])
+            keyed_table.merge_batch(labelled.select("msg_id", "doc_id", "host", "lang"), sink, str(epoch))
+        finally:
+            batch.unpersist()
 
     try:
         deliveries = first_deliveries(read_incoming(spark, source, files_per_batch, pattern))
@@ -136,6 +140,7 @@ def foreign_rate_windows(
     target: str = TARGET_LANG,
     files_per_batch: int | None = None,
     pattern: str | None = None,
+    max_chars: int | None = None,
 ) -> DataFrame:
     """Hourly (event time, UTC) counts per host of arriving and foreign-language pages.
 
@@ -145,7 +150,7 @@ def foreign_rate_windows(
     batch id; counts add up, so the final table sums them per (window, host)
     and is the same however the stream was cut into epochs.
     """
-    model = langid.fit_profiles(samples)
+    model = langid.fit_profiles(samples, max_chars)
     on_time = F.col("event_ts").isNotNull() & (F.col("arrival_ts") <= F.col("event_ts") + F.expr(f"INTERVAL {LATE_AFTER}"))
 
     def per_batch(batch: DataFrame, epoch: int) -> None:

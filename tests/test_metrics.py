@@ -58,3 +58,9 @@ def test_cluster_counts_zero_filled(spark):
     df = spark.createDataFrame([(0.0, 1), (0.0, 1), (1.0, 1)], "label double, cluster int")
     cells = {(r.label, r.cluster): r.n for r in metrics.cluster_counts(df).collect()}
     assert cells == {(0.0, 0): 0, (0.0, 1): 2, (1.0, 0): 0, (1.0, 1): 1}
+
+
+def test_named_groups_without_rows_count_zero(spark):
+    none = spark.createDataFrame([], "model string, label double, prediction double")
+    rows = metrics.confusion_counts(none, by=["model"], groups=["a", "b"]).collect()
+    assert len(rows) == 8 and {r.n for r in rows} == {0}

@@ -106,3 +106,13 @@ def test_upsert_keeps_newest_version_and_ignores_replays(spark):
     assert out[10].text == "bu bir deneme" and out[10].version_ts == T0
     assert 13 not in out  # null event time ignored
     assert out[12].text == "geç gelen"
+
+
+def test_streams_read_folders_of_parts_and_resume(spark, sf0001, tmp_path):
+    """The same rows come from one file and from a folder of parts, and a second call adds none."""
+    from langsieve.plans import queries
+
+    spark.read.parquet(f"{sf0001}/incoming_docs.parquet").repartition(3).write.parquet(f"{tmp_path}/incoming_docs.parquet")
+    expected = sorted(r.msg_id for r in queries.stream_dedup_incoming(spark, sf0001).collect())
+    for _ in range(2):
+        assert sorted(r.msg_id for r in queries.stream_dedup_incoming(spark, str(tmp_path)).collect()) == expected
