@@ -240,9 +240,10 @@ def hash_bucket_collisions(corpus: DataFrame) -> DataFrame:
 
 def audit_sample_coverage(corpus: DataFrame, doc_langs: DataFrame, audits: DataFrame) -> DataFrame:
     """Per current language: documents, those with any audit verdict, and their share."""
-    audited = audits.select("doc_id").distinct().withColumn("audited", F.lit(1))
-    labelled = labelled_docs(corpus, doc_langs).join(audited, "doc_id", "left")
-    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n_docs"), F.count("audited").alias("n_audited"))
+    verdicts = audits.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_verdicts")).withColumnRenamed("doc_id", "audited_id")
+    labelled = labelled_docs(corpus, doc_langs).select("doc_id", "lang")
+    joined = labelled.join(verdicts, F.col("doc_id") == F.col("audited_id"), "left")
+    counts = joined.groupBy("lang").agg(F.count(F.lit(1)).alias("n_docs"), F.count("audited_id").alias("n_audited"))
     return counts.withColumn("share", F.col("n_audited") / F.col("n_docs"))
 
 
