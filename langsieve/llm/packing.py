@@ -42,7 +42,8 @@ class BytePairEncoder:
     """
 
     PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-    UNUSUAL = re.compile(r"[^\x00-\x7E\xA1-ɏ‐-‧]|\S{2000}|\s{2000}|<\|endoftext\|>")
+    RARE = re.compile(r"[^\x00-\x7E\xA1-\u024F\u2010-\u2027]")
+    BLOCK = 1000
 
     def __init__(self, folder: str) -> None:
         import base64
@@ -56,8 +57,17 @@ class BytePairEncoder:
         self.fast = tiktoken.Encoding("byte_bpe_50k", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.exact = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
 
+    def is_unusual(self, text: str) -> bool:
+        """Whether a text has rare characters, the special token, or a block without or full of spaces."""
+        blocks = (text[i : i + self.BLOCK] for i in range(0, len(text) - self.BLOCK + 1, self.BLOCK))
+        return (
+            any(" " not in block or block.isspace() for block in blocks)
+            or "<|endoftext|>" in text
+            or self.RARE.search(text) is not None
+        )
+
     def encode(self, text: str) -> list[int]:
-        if self.UNUSUAL.search(text):
+        if self.is_unusual(text):
             return self.exact.encode(text, add_special_tokens=False).ids
         return self.fast.encode_ordinary(text)
 
