@@ -55,10 +55,10 @@ def normalize_verdict(verdict) -> Column:
     return F.lower(F.regexp_replace(_col(verdict), r"^\s+|\s+\z", ""))
 
 
-def gram_text(text, max_chars: int | None = 2000) -> Column:
+def gram_text(text, max_chars: int | None = None) -> Column:
     """Text prepared for character n-grams.
 
-    The first ``max_chars`` code points (the whole text when None), lower-cased,
+    The whole text, or its first ``max_chars`` code points, lower-cased,
     with every maximal run of non-letters (anything outside Unicode category L)
     turned into one space.
     """

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
 from langsieve import FEATURE_WIDTH
+from langsieve.functions.keys import uniform
 from langsieve.operators import selection
 from langsieve.session import ROWS_PER_DENSE_FIT_TASK, ROWS_PER_FIT_TASK, ROWS_PER_TEXT_TASK, fit_partitions
 
@@ -33,6 +34,9 @@ FOREST_DEFAULT = {"numTrees": 20, "maxDepth": 5, "maxBins": 32, "subsamplingRate
 MLP_SETTINGS = {"hidden": 4, "maxIter": 500, "blockSize": 128, "seed": 1234, "tol": 1e-6, "solver": "l-bfgs"}
 KMEANS_SETTINGS = {"k": 2, "initMode": "random", "initSteps": 2, "maxIter": 20, "tol": 1e-4, "seed": 0, "distanceMeasure": "euclidean"}
 MLP_SAVED_RUN_ITERATIONS = 10  # iterations of the short network run used for save/load round trips
+# Labelled rows the network is fitted on, at most. It makes every row dense (2 MB at full
+# width), and a small network stops improving long before; every row is scored.
+MAX_NETWORK_ROWS = 20_000
 FOREST_SEED = 7
 LOGISTIC_FOREIGN_EXTRA = 4.0  # foreign rows weigh 5
 FOREST_FOREIGN_EXTRA = 9.0  # foreign rows weigh 10
@@ -73,18 +77,34 @@ def kmeans(distance: str = "euclidean") -> KMeans:
     return KMeans(featuresCol="features", predictionCol="cluster", **s)
 
 
+def spread(rows: DataFrame, n_tasks: int) -> DataFrame:
+    """Rows dealt to ``n_tasks`` partitions by id and sorted there.
+
+    Forests draw their samples per partition in row order, so the fitted trees
+    depend on the rows alone, not on how the input was laid out.
+    """
+    ids = [c for c in ("vec_id", "doc_id") if c in rows.columns]
+    return rows.repartition(n_tasks, *ids).sortWithinPartitions(*ids) if ids else rows.repartition(n_tasks)
+
+
+def network_rows(train: DataFrame, max_rows: int = MAX_NETWORK_ROWS, id_col: str = "vec_id") -> DataFrame:
+    """At most about ``max_rows`` training rows for the network, chosen by a keyed hash of the id."""
+    n_rows = train.count()
+    return train if n_rows <= max_rows else train.where(uniform(id_col, "network") < max_rows / n_rows)
+
+
 @contextlib.contextmanager
 def training_set(df: DataFrame, columns: list[str], rows_per_task: int = ROWS_PER_FIT_TASK):
     """The training rows spread over sized partitions and cached for iterative fits.
 
-    Inputs often arrive as a few large row groups; the repartition gives every
-    core work at scale, while small inputs stay in few partitions so that each
-    solver iteration is not dominated by merging per-task gradients.
+    The number of tasks follows from the number of rows alone: every core has
+    work at scale, while small inputs stay in few partitions so that each solver
+    iteration is not dominated by merging per-task gradients.
     """
     spark = df.sparkSession
     rows = df.select(*columns)
     parts = fit_partitions(spark, rows.count(), rows_per_task)
-    cached = rows.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = spread(rows, parts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield cached
     finally:
@@ -92,9 +112,9 @@ def training_set(df: DataFrame, columns: list[str], rows_per_task: int = ROWS_PE
 
 
 def forest_pipeline(train: DataFrame, settings: dict, weighted: bool) -> Pipeline:
-    """Frequent-bucket selection followed by a random forest, as one pipeline."""
-    slicer = selection.bucket_slicer(train)
-    return Pipeline(stages=[slicer, forest(settings, weighted=weighted, features=slicer.getOutputCol())])
+    """Merged buckets followed by a random forest, as one pipeline."""
+    merger = selection.bucket_merger(train)
+    return Pipeline(stages=[merger, forest(settings, weighted=weighted, features=merger.getOutputCol())])
 
 
 def fit(estimator, df: DataFrame, rows_per_task: int | None = None) -> PipelineModel:
@@ -121,7 +141,7 @@ def _fit_from_text(stages: list, rows: DataFrame, rows_per_task: int) -> Pipelin
     """
     spark = rows.sparkSession
     n_rows = rows.count()
-    text_rows = rows.repartition(fit_partitions(spark, n_rows, ROWS_PER_TEXT_TASK)).persist(StorageLevel.MEMORY_AND_DISK)
+    text_rows = spread(rows, fit_partitions(spark, n_rows, ROWS_PER_TEXT_TASK)).persist(StorageLevel.MEMORY_AND_DISK)
     learner = stages[-1]
     needed = [learner.getFeaturesCol(), learner.getLabelCol()]
     if learner.hasParam("weightCol") and learner.isDefined("weightCol"):

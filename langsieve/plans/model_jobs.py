@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import json
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from langsieve.operators import labels, metrics, models, sampling, tuning
+from langsieve.operators import labels, models, sampling, tuning
 from langsieve.session import input_key, path_exists, work_dir
 from langsieve.sources.tables import table_path
 from langsieve.sources.vectors import read_vectors, train_test, valid_examples
@@ -49,7 +49,7 @@ def fit_kind(kind: str, train: DataFrame, mlp_iterations: int = models.MLP_SETTI
         weighted = labels.class_weights(train, models.FOREST_FOREIGN_EXTRA)
         return models.fit(models.forest_pipeline(train, models.FOREST_SAVED, weighted=True), weighted)
     if kind == "mlp":
-        return models.fit(models.mlp(max_iter=mlp_iterations), train)
+        return models.fit(models.mlp(max_iter=mlp_iterations), models.network_rows(train))
     if kind == "kmeans":
         return models.fit(models.kmeans(), train)
     if kind == "kmeans_balanced":
@@ -109,7 +109,7 @@ GRIDS = {"logistic": tuning.LOGISTIC_GRID, "forest": tuning.FOREST_GRID}
 EXTRA = {"logistic": models.LOGISTIC_FOREIGN_EXTRA, "forest": models.FOREST_FOREIGN_EXTRA}
 
 
-def tune(spark: SparkSession, sf_dir: str, family: str, parallelism: int | None = None) -> list[dict]:
+def tune(spark: SparkSession, sf_dir: str, family: str, parallelism: int = tuning.PARALLEL_FITS) -> list[dict]:
     train, _ = sides(spark, sf_dir)
     weighted = labels.class_weights(train, EXTRA[family])
     return tuning.search(family, weighted, GRIDS[family], parallelism)
@@ -179,11 +179,3 @@ def side_by_side(first: PipelineModel, second: PipelineModel, df: DataFrame) ->
         "vec_id", "label", "prediction1", "p_foreign1",
         F.col("prediction").alias("prediction2"), F.col("p_foreign").alias("p_foreign2"),
     )
-
-
-def metrics_for(scored: DataFrame) -> DataFrame:
-    return metrics.metric_rows(scored)
-
-
-def stages_pipeline(*stages) -> Pipeline:
-    return Pipeline(stages=list(stages))

@@ -646,18 +646,18 @@ def evaluate_kmeans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def language_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per-language character n-gram statistics from the sample text."""
-    return langid.language_profiles(read_samples(spark, sf_dir), PREFIX_CHARS)
+    return langid.language_profiles(read_samples(spark, sf_dir))
 
 
 def detect_language(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Most likely language and its score per corpus document with a known gram."""
-    model = langid.fit_profiles(read_samples(spark, sf_dir), PREFIX_CHARS)
+    model = langid.fit_profiles(read_samples(spark, sf_dir))
     return langid.detect(unique_docs(read_corpus(spark, sf_dir), "text"), model)
 
 
 def unknown_language(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every corpus document with its detected language or 'unk'."""
-    model = langid.fit_profiles(read_samples(spark, sf_dir), PREFIX_CHARS)
+    model = langid.fit_profiles(read_samples(spark, sf_dir))
     return langid.detect_or_unknown(unique_docs(read_corpus(spark, sf_dir), "text"), model)
 
 
@@ -735,10 +735,6 @@ def upsert_doc_langs(spark: SparkSession, sf_dir: str) -> DataFrame:
 # -- streams -------------------------------------------------------------------------------------
 
 
-# The five fixed-prefix language queries read this much of each text.
-PREFIX_CHARS = 2000
-
-
 def _incoming_path(folder: str) -> str:
     """The incoming table as a stream source, whether it is one file or a folder of parts."""
     return table_path(folder, "incoming_docs") + "*"
@@ -759,14 +755,14 @@ def stream_dedup_incoming(spark: SparkSession, sf_dir: str) -> DataFrame:
 def detect_incoming_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language of each incoming message, once per message."""
     sink, ckpt = _stream_dirs(spark, sf_dir, "detect")
-    return incoming.detect_incoming(spark, _incoming_path(sf_dir), read_samples(spark, sf_dir), sink, ckpt, max_chars=PREFIX_CHARS)
+    return incoming.detect_incoming(spark, _incoming_path(sf_dir), read_samples(spark, sf_dir), sink, ckpt)
 
 
 def stream_foreign_rate_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly per-host counts of arriving and foreign pages; late messages reported."""
     sink, ckpt = _stream_dirs(spark, sf_dir, "windows")
     return incoming.foreign_rate_windows(
-        spark, _incoming_path(sf_dir), read_samples(spark, sf_dir), sink, sink + "_late", ckpt, max_chars=PREFIX_CHARS
+        spark, _incoming_path(sf_dir), read_samples(spark, sf_dir), sink, sink + "_late", ckpt
     )
 
 

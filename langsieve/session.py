@@ -111,11 +111,6 @@ def input_key(path: str) -> str:
     return hashlib.sha1(address.encode("utf-8")).hexdigest()[:12]
 
 
-def target_partitions(spark: SparkSession) -> int:
-    """Partition count for CPU-heavy stages: the cluster's default parallelism."""
-    return max(int(spark.sparkContext.defaultParallelism), 1)
-
-
 # Rows per task for iterative model fitting. Each solver iteration merges one
 # dense gradient (or statistics array) per task, 2 MB at 262,144 features, so
 # tasks should carry enough rows to outweigh that.

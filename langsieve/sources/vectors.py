@@ -20,11 +20,6 @@ def read_vectors(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     return spark.read.schema(VECTOR_SCHEMA).format(fmt).load(path)
 
 
-def write_vectors_json(vectors: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write vectors as JSON Lines; ``overwrite`` replaces older output."""
-    vectors.write.mode(mode).json(path)
-
-
 def n_entries(features: str = "features"):
     """Stored entry count of a vector column; null when the vector is null."""
     return F.size(F.unwrap_udt(F.col(features)).getField("indices")).cast("int").alias("n_entries")
@@ -79,11 +74,6 @@ def valid_examples(vectors: DataFrame, width: int = FEATURE_WIDTH) -> DataFrame:
     )
 
 
-def with_side(examples: DataFrame, id_col: str = "vec_id") -> DataFrame:
-    """Adds ``side``: 'test' for about 20% of ids by keyed hash, else 'train'."""
-    return examples.withColumn("side", F.when(is_test(id_col), F.lit("test")).otherwise(F.lit("train")))
-
-
 def train_test(examples: DataFrame, id_col: str = "vec_id") -> tuple[DataFrame, DataFrame]:
     """The (training, test) sides as two filters on the keyed hash."""
     test = is_test(id_col)

@@ -48,7 +48,7 @@ def test_char_grams_cover_all_overlapping_substrings(spark):
 def test_gram_text_uses_first_code_points_only(spark):
     text = "é" * 1999 + "xy"
     df = spark.createDataFrame([(text,)], "text string")
-    prepared = df.select(gram_text("text").alias("p")).first().p
+    prepared = df.select(gram_text("text", 2000).alias("p")).first().p
     assert prepared == "é" * 1999 + "x"
 
 
