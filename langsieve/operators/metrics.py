@@ -115,3 +115,45 @@ def roc_auc(scored: DataFrame, score: str = "p_foreign", label: str = "label") -
         auc = float(evaluator.evaluate(scored.select(F.col(score).cast("double").alias(score), F.col(label))))
     spark = scored.sparkSession
     return spark.createDataFrame([(int(counts["n_rows"]), auc)], "n_rows bigint, auc double")
+
+
+def threshold_tradeoff(scored: DataFrame, percents: range = range(5, 100, 5), score: str = "p_foreign", label: str = "label") -> DataFrame:
+    """Per score threshold: rows flagged, foreign rows among them, precision and recall."""
+    foreign = F.col(label) == 1.0
+
+    def counts(percent: int):
+        flagged = F.col(score) > percent / 100
+        return F.struct(
+            F.lit(percent).alias("threshold_pct"),
+            F.count_if(flagged).alias("n_flagged"),
+            F.count_if(flagged & foreign).alias("n_foreign_flagged"),
+        )
+
+    rows = scored.agg(F.count_if(foreign).alias("n_foreign"), F.array(*map(counts, percents)).alias("rows"))
+    hits = F.col("n_foreign_flagged")
+    return rows.select("n_foreign", F.explode("rows").alias("r")).select("n_foreign", "r.*").select(
+        "threshold_pct",
+        "n_flagged",
+        "n_foreign_flagged",
+        F.when(F.col("n_flagged") > 0, hits / F.col("n_flagged")).alias("precision"),
+        F.when(F.col("n_foreign") > 0, hits / F.col("n_foreign")).alias("recall"),
+    )
+
+
+def precision_recall(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """Per class: rows, precision (null if never predicted) and recall (null if absent)."""
+    both = scored.select(
+        F.explode(F.array(F.struct(F.col(label).alias("c"), F.lit(1).alias("is_label")), F.struct(F.col(prediction).alias("c"), F.lit(0).alias("is_label")))).alias("e"),
+        (F.col(label) == F.col(prediction)).alias("right"),
+    )
+    counts = both.groupBy(F.col("e.c").alias(label)).agg(
+        F.count_if(F.col("e.is_label") == 1).alias("n_rows"),
+        F.count_if(F.col("e.is_label") == 0).alias("n_predicted"),
+        F.count_if((F.col("e.is_label") == 1) & F.col("right")).alias("n_right"),
+    )
+    return counts.select(
+        label,
+        "n_rows",
+        F.when(F.col("n_predicted") > 0, F.col("n_right") / F.col("n_predicted")).alias("precision"),
+        F.when(F.col("n_rows") > 0, F.col("n_right") / F.col("n_rows")).alias("recall"),
+    )

@@ -11,10 +11,14 @@ from __future__ import annotations
 import json
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from langsieve.operators import labels, models, sampling, tuning
+from langsieve.functions.keys import slot
+from langsieve.operators import labels, metrics, models, sampling, tuning
 from langsieve.session import input_key, path_exists, work_dir
 from langsieve.sources.tables import table_path
 from langsieve.sources.vectors import read_vectors, train_test, valid_examples
@@ -179,3 +183,44 @@ def side_by_side(first: PipelineModel, second: PipelineModel, df: DataFrame) ->
         "vec_id", "label", "prediction1", "p_foreign1",
         F.col("prediction").alias("prediction2"), F.col("p_foreign").alias("p_foreign2"),
     )
+
+
+# -- all languages, and how many rows fitting needs ----------------------------------------------
+
+
+def fit_languages(train: DataFrame) -> PipelineModel:
+    """One multinomial logistic model over all labels of ``train``, each class weighing the same."""
+    indexer = StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc").fit(train)
+    counts = train.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    weights = counts.select("label", (1 / F.col("n")).alias("share"))  # one row per language
+    rows = indexer.transform(train).join(F.broadcast(weights), "label")
+    rows = rows.withColumn("weight", F.col("share") * (train.count() / len(indexer.labels)))
+    settings = models.LOGISTIC_SAVED | {"fitIntercept": True}
+    del settings["threshold"]
+    learner = LogisticRegression(labelCol="class", predictionCol="class_prediction", weightCol="weight", family="multinomial", **settings)
+    with models.training_set(rows, ["vec_id", "class", "weight", "features"]) as cached:
+        fitted = learner.fit(cached)
+    return PipelineModel(stages=[fitted, IndexToString(inputCol="class_prediction", outputCol="named", labels=indexer.labels)])
+
+
+def score_languages(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """vec_id, label, the most probable label and its probability."""
+    return model.transform(rows).select(
+        "vec_id", "label", F.col("named").cast("double").alias("prediction"), F.array_max(vector_to_array("probability")).alias("p_prediction")
+    )
+
+
+CURVE_SHARES = (10, 30, 100)
+
+
+def learning_curve(train: DataFrame, test: DataFrame, kinds: tuple[str, ...] = ("logistic", "forest", "mlp")) -> DataFrame:
+    """Balanced accuracy on ``test`` of every model kind, fitted on growing shares of ``train``."""
+    rows = []
+    for share in CURVE_SHARES:
+        part = train.where(slot("vec_id", "curve") < 100 * share)
+        for kind in kinds:
+            fitted = models.network_rows(part) if kind == "mlp" else part
+            n_train, classes = fitted.agg(F.count(F.lit(1)), F.count_distinct("label")).first()
+            auc = metrics.balanced_accuracy_value(models.score(fit_kind(kind, part), test)) if classes == 2 else None
+            rows.append((kind, share, n_train, auc))
+    return train.sparkSession.createDataFrame(rows, "model string, share_pct int, n_train bigint, auc double")

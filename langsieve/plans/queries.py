@@ -16,11 +16,11 @@ from pyspark.sql import types as T
 from langsieve.functions.keys import is_test, side
 from langsieve.functions.text import contains_any, normalize_code, tokens
 from langsieve.operators import features, labels, langid, metrics, models, sampling
-from langsieve.plans import corpus_jobs, model_jobs, reports
+from langsieve.plans import corpus_jobs, label_quality, model_jobs, reports
 from langsieve.session import input_key, path_exists, run_dir, work_dir
 from langsieve.sources import corpus_io, keyed_table
 from langsieve.sources.schemas import CORPUS_SCHEMA
-from langsieve.sources.tables import read_audits, read_corpus, read_doc_langs, read_samples, table_path, unique_docs
+from langsieve.sources.tables import read_audits, read_corpus, read_doc_langs, read_samples, read_table, table_path, unique_docs
 from langsieve.sources.vectors import checked_vectors, n_entries, read_vectors, write_quarantine
 from langsieve.streaming import incoming
 
@@ -732,6 +732,60 @@ def upsert_doc_langs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cur.select("doc_id", "lang", "confidence", "detector", "detected_at")
 
 
+def mixed_language_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that mix passages in the target language and in others."""
+    return corpus_jobs.mixed_language_documents(read_corpus(spark, sf_dir), read_samples(spark, sf_dir))
+
+
+def refresh_corpus_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Languages of the corpus before and after the incoming re-crawls."""
+    messages, base = read_table(spark, sf_dir, "incoming_docs"), run_dir(spark, "doc_languages")
+    return corpus_jobs.refresh_languages(
+        read_corpus(spark, sf_dir), messages, read_samples(spark, sf_dir), f"{base}/log", f"{base}/compacted"
+    )
+
+
+# -- trust in labels ------------------------------------------------------------------------------
+
+
+def estimate_foreign_share(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Share of truly foreign documents, with its standard error."""
+    return label_quality.estimate_foreign_share(read_corpus(spark, sf_dir), read_doc_langs(spark, sf_dir), read_audits(spark, sf_dir))
+
+
+def find_label_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Detector labels that a model fitted on other documents contradicts."""
+    return label_quality.find_label_errors(read_corpus(spark, sf_dir), read_doc_langs(spark, sf_dir))
+
+
+def compare_labellers_to_audits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Detector, profiles and model against human verdicts on the same documents."""
+    return label_quality.compare_labellers(
+        read_corpus(spark, sf_dir), read_doc_langs(spark, sf_dir), read_audits(spark, sf_dir), read_samples(spark, sf_dir)
+    )
+
+
+def threshold_tradeoff(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Foreign rows caught and target rows lost at each score threshold of the weighted logistic model."""
+    model = model_jobs.saved_model(spark, sf_dir, "logistic_weighted")
+    return metrics.threshold_tradeoff(model_jobs.predictions(model, _test_side(spark, sf_dir)))
+
+
+def train_language_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fit and save one model over all languages; name the language of every test row."""
+    train, test = (part.withColumn("label", F.col("raw_label")) for part in model_jobs.sides(spark, sf_dir))
+    model = model_jobs.fit_languages(train)
+    models.save(model, model_jobs.model_path(spark, sf_dir, "languages"), overwrite=True)
+    scored = model_jobs.score_languages(model, test)
+    metrics.precision_recall(scored).orderBy("label").show()
+    return scored
+
+
+def learning_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of each classifier by the share of training rows it is fitted on."""
+    return model_jobs.learning_curve(*model_jobs.sides(spark, sf_dir))
+
+
 # -- streams -------------------------------------------------------------------------------------
 
 
