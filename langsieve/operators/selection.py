@@ -66,7 +66,7 @@ class BucketMerger(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable
 
 
 def frequent_buckets(train: DataFrame, k: int = OWN_COLUMNS, features: str = "features") -> list[int]:
-    """The ``k`` buckets held by the most training rows (ties by bucket), ascending.
+    """The ``k`` buckets held by the most training rows (ties by bucket), most frequent first.
 
     A partial aggregate per bucket (at most the vector width) and a top-k; only
     the ``k`` chosen indices reach the driver.
@@ -78,12 +78,19 @@ def frequent_buckets(train: DataFrame, k: int = OWN_COLUMNS, features: str = "fe
         .agg(F.count(F.lit(1)).alias("df"))
     )
     top = counts.orderBy(F.col("df").desc(), F.col("bucket").asc()).limit(k).collect()
-    return sorted(int(r["bucket"]) for r in top)
+    return [int(r["bucket"]) for r in top]
 
 
 def bucket_merger(train: DataFrame, features: str = "features", out: str = "merged_features") -> BucketMerger:
-    """The merger that gives the training side's most frequent buckets a column each."""
-    own = frequent_buckets(train, OWN_COLUMNS, features)
+    """The merger for a training side.
+
+    When all its buckets fit, each has its own column and one more takes those that only
+    later rows hold. Otherwise the most frequent ones keep theirs.
+    """
+    own = frequent_buckets(train, FOREST_COLUMNS, features)
+    width = min(FOREST_COLUMNS, len(own) + 1)
+    if len(own) == FOREST_COLUMNS:
+        own = own[:OWN_COLUMNS]
     if not own:
         raise ValueError("no non-empty training vectors to take features from")
-    return BucketMerger(inputCol=features, outputCol=out, own=own, width=FOREST_COLUMNS)
+    return BucketMerger(inputCol=features, outputCol=out, own=own, width=width)
