@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from langsieve.llm.components import smallest_reachable
-from langsieve.session import written
+from langsieve.session import numbered, written
 
 BITS = 64
 RADIUS = 2
@@ -122,12 +122,25 @@ def fingerprint_hex(fp) -> F.Column:
     return F.lower(F.lpad(F.hex(fp), 16, "0"))
 
 
-def keep_one_per_group(docs: DataFrame, **settings) -> DataFrame:
-    """``docs`` without near-duplicates: the row with a group's smallest id stays.
+def keep_one_per_group(docs: DataFrame, radius: int = RADIUS, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """``docs`` without near-duplicates: exactly one row of every group stays.
 
-    Of rows that repeat this id, one stays. Rows without an id stay only when
-    no row with their fingerprint has one.
+    Groups depend on the texts alone, so rows that repeat an id or have none are
+    judged like any other. The row with the smallest id stays, one without an id
+    only if the whole group has none; a hash of the row decides between equals.
     """
-    groups = near_duplicate_groups(docs, **settings)
-    dropped = groups.where("doc_id is not null and doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    rows = numbered(docs, "simhash-rows")
+    hashed = [F.col("doc")[name] for name, kind in docs.dtypes if "map<" not in kind]
+    place = F.struct(
+        F.col("doc.doc_id").isNull().alias("no_id"), F.col("doc.doc_id").alias("id"), F.xxhash64(*hashed).alias("hash"), "row"
+    )
+    prints = fingerprints(rows.select(place.alias("doc_id"), "doc.text"), shingle_words)
+    distinct = written(prints.groupBy("fp").agg(F.min("doc_id").alias("first")), "simhash-distinct")
+    groups = smallest_reachable(near_links(distinct.select("fp", F.col("fp").alias("rep")), radius))
+    kept = (
+        distinct.join(groups, distinct["fp"] == groups["node"], "left")
+        .groupBy(F.coalesce("root", "fp").alias("group"))
+        .agg(F.min("first").alias("first"))
+        .select("first.row")
+    )
+    return rows.join(kept, "row", "left_semi").select("doc.*")

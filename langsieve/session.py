@@ -16,6 +16,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings a session running these jobs should have; tests and the timing
 # script build their sessions from them. AQE re-plans shuffles at run time and
@@ -102,6 +103,15 @@ def written(df: DataFrame, name: str, partition_by: str | None = None) -> DataFr
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as (row, doc): a number that no other row has, and the row itself.
+
+    Written once, so the numbers hold for every later use of the table. They tell
+    rows apart whose ids are null or repeated.
+    """
+    return written(df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), name)
+
+
 def input_key(path: str) -> str:
     """Short stable digest of an input folder, to key saved artefacts by input.
 

@@ -132,6 +132,18 @@ def test_simhash_groups_are_components(docs, no_docs):
     assert simhash.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_one_row_stays_per_near_duplicate_group(spark):
+    fox, owl, elk = "the quick brown fox jumps", "an owl sat in the old oak tree", "elk graze by the river at dawn"
+    rows = [(None, fox), (None, owl), (None, owl), (1, elk), (2, elk), (2, "two rows share this id"), (3, fox.upper()), (3, "a b c d e f"),
+            (4, "same row"), (4, "same row"), (None, None), (None, " ")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.keep_one_per_group(table).collect()]
+    assert len(kept) == 7 and {r for r in kept if (r[1] or "").strip()} == {
+        (None, owl), (1, elk), (2, "two rows share this id"), (3, fox.upper()), (3, "a b c d e f"), (4, "same row")
+    }
+    assert simhash.keep_one_per_group(table.limit(0)).count() == 0
+
+
 def test_links_reach_every_pair_within_two_bits(spark):
     rng = random.Random(1)
     base = [rng.getrandbits(64) for _ in range(5)]
