@@ -23,10 +23,9 @@ import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
-import pandas as pd
 import pyarrow as pa
 from pyarrow import fs as pafs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from langsieve.operators.joins import split_hot_join
@@ -57,12 +56,46 @@ _CHUNK_ARROW = pa.schema(
 )
 
 
+def _pieces(payload: Column, chunk_bytes: int) -> Column:
+    """A payload's chunks in order; an empty payload has one empty chunk."""
+    last = F.greatest(F.lit(0), F.ceil(F.octet_length(payload) / chunk_bytes) - 1)
+    return F.transform(
+        F.sequence(F.lit(0), last.cast("int")), lambda i: F.substring(payload, i * chunk_bytes + 1, F.lit(chunk_bytes))
+    )
+
+
+def payload_digests(rows: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """SHA-256 of every payload, taken chunk after chunk: record_id, payload_bytes, quick, payload_digest."""
+    keys = ["record_id", "payload_bytes", "quick"]
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        so_far, left = None, 0
+        for batch in batches:
+            data, ends, digests = batch.column("data"), [], []
+            for i, size in enumerate(batch.column("payload_bytes").to_pylist()):
+                if so_far is None:
+                    so_far, left = hashlib.sha256(), size
+                piece = data[i].as_buffer()
+                so_far.update(piece)
+                left -= len(piece)
+                if left == 0:
+                    ends.append(i)
+                    digests.append(so_far.hexdigest())
+                    so_far = None
+            done = batch.select(keys).take(pa.array(ends, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*done.columns, pa.array(digests, pa.string())], [*keys, "payload_digest"])
+
+    id_type = rows.schema["record_id"].dataType.simpleString()
+    chunks = rows.select(*keys, F.explode(_pieces(F.col("payload"), chunk_bytes)).alias("data"))
+    return chunks.mapInArrow(digest, f"record_id {id_type}, payload_bytes long, quick long, payload_digest string")
+
+
 def with_record_types(payloads: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
     """Decide which records carry their payload and which revisit another one.
 
     ``payloads`` has record_id (any ordered type), target_uri and payload
-    (binary; null counts as empty). Adds payload_bytes, record_type and, for
-    revisits, refers_to and payload_digest (bare SHA-256). Of records with equal payloads of at
+    (binary; null counts as empty). Adds payload_bytes, payload_digest (bare
+    SHA-256), record_type and refers_to. Of records with equal payloads of at
     least ``min_bytes`` bytes, those with the smallest id are responses and the
     others refer to it. Rows that repeat an id keep their own record each; rows
     without an id are always responses.
@@ -72,27 +105,35 @@ def with_record_types(payloads: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -
         "record_id", "target_uri", body.alias("payload"), F.octet_length(body).cast("long").alias("payload_bytes")
     ).withColumn("quick", F.xxhash64("payload"))
 
-    @F.pandas_udf("string")
-    def sha256(payloads: pd.Series) -> pd.Series:
-        return payloads.map(lambda payload: hashlib.sha256(payload).hexdigest())
-
-    # One narrow row per record finds the revisits. Written out, their size is
-    # known, and payloads are shuffled only if they are too many to broadcast.
-    long_enough = rows.where(F.col("payload_bytes") >= min_bytes)
-    keys = written(long_enough.select("record_id", "quick", sha256("payload").alias("payload_digest")), "payload-digests")
+    # One narrow row per record holds its digest and finds the revisits. Written
+    # out, their size is known, and payloads are shuffled only if they are too
+    # many to broadcast.
+    keys = written(payload_digests(rows), "payload-digests")
+    long_enough = keys.where(F.col("payload_bytes") >= min_bytes)
     firsts = (
-        keys.groupBy("payload_digest")
+        long_enough.groupBy("payload_digest")
         .agg(F.min("record_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
         .where("n > 1")
     )
     revisits = (
-        split_hot_join(keys, firsts, "payload_digest", "n")
+        split_hot_join(long_enough, firsts, "payload_digest", "n")
         .where(F.col("record_id") > F.col("refers_to"))
-        .select("record_id", "quick", "payload_digest", "refers_to")
+        .select("record_id", "payload_digest", "refers_to")
         .distinct()
     )
-    return rows.join(written(revisits, "revisits"), ["record_id", "quick"], "left").withColumn(
-        "record_type", F.when(F.col("refers_to").isNull(), "response").otherwise("revisit")
+    described = keys.distinct().join(revisits, ["record_id", "payload_digest"], "left").select(
+        F.col("record_id").alias("of_id"), F.col("payload_bytes").alias("of_bytes"), F.col("quick").alias("of_quick"),
+        "payload_digest", "refers_to",
+    )
+    same = (
+        F.col("record_id").eqNullSafe(F.col("of_id"))
+        & (F.col("quick") == F.col("of_quick"))
+        & (F.col("payload_bytes") == F.col("of_bytes"))
+    )
+    return (
+        rows.join(written(described, "described-records"), same, "left")
+        .drop("of_id", "of_bytes", "of_quick")
+        .withColumn("record_type", F.when(F.col("refers_to").isNull(), "response").otherwise("revisit"))
     )
 
 
@@ -103,8 +144,6 @@ def to_chunks(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     makes them all.
     """
     sent = F.when(F.col("record_type") == "revisit", F.lit(b"")).otherwise(F.col("payload"))
-    last = F.greatest(F.lit(0), F.ceil(F.octet_length(sent) / chunk_bytes) - 1)
-    pieces = F.transform(F.sequence(F.lit(0), last.cast("int")), lambda i: F.substring(sent, i * chunk_bytes + 1, F.lit(chunk_bytes)))
     return records.select(
         F.col("record_id").cast("string").alias("record_id"),
         "record_type",
@@ -112,7 +151,7 @@ def to_chunks(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
         "target_uri",
         "payload_bytes",
         "payload_digest",
-        F.posexplode(pieces).alias("chunk_no", "data"),
+        F.posexplode(_pieces(sent, chunk_bytes)).alias("chunk_no", "data"),
     )
 
 
@@ -144,6 +183,7 @@ def _headers(row: dict, date: str) -> bytes:
         f"WARC-Type: {row['record_type']}",
         f"WARC-Record-ID: {_urn(row['record_id'])}",
         f"WARC-Date: {date}",
+        f"WARC-Payload-Digest: sha256:{row['payload_digest']}",
         "Content-Type: application/http;msgtype=response",
         f"Content-Length: {len(http) + (0 if revisit else row['payload_bytes'])}",
     ]
@@ -152,7 +192,6 @@ def _headers(row: dict, date: str) -> bytes:
     if revisit:
         lines += [
             "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-            f"WARC-Payload-Digest: sha256:{row['payload_digest']}",
             f"WARC-Refers-To: {_urn(row['refers_to'])}",
             f"X-Payload-Length: {row['payload_bytes']}",
         ]
@@ -163,19 +202,22 @@ def write_archives(chunks: DataFrame, folder: str) -> DataFrame:
     """Write a chunk table as ``.warc.gz`` files, one per partition; return their manifest.
 
     Chunks of a record must be adjacent and in order within a partition, as
-    ``to_chunks`` leaves them. A payload that is not as long as declared fails the
-    job.
+    ``to_chunks`` leaves them. A payload whose bytes do not match its declared
+    length and digest fails the job.
     """
     date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = _store(folder)
         store.create_dir(base, recursive=True)
-        path, out, n, member, row, missing = f"{base}/{uuid.uuid4().hex}.warc.gz", None, 0, None, None, 0
+        path, out, n, member, row = f"{base}/{uuid.uuid4().hex}.warc.gz", None, 0, None, None
+        missing, digest = 0, None
 
         def close_record() -> None:
             if missing:
                 raise ValueError(f"payload of record {row['record_id']} is not as long as declared")
+            if row["record_type"] != "revisit" and digest.hexdigest() != row["payload_digest"]:
+                raise ValueError(f"payload of record {row['record_id']} does not match its digest")
             out.write(member.compress(b"\r\n\r\n") + member.flush())
 
         for batch in batches:
@@ -186,12 +228,13 @@ def write_archives(chunks: DataFrame, folder: str) -> DataFrame:
                     out = out or store.open_output_stream(path, compression=None)
                     if member:
                         close_record()
-                    row, n = head, n + 1
+                    row, n, digest = head, n + 1, hashlib.sha256()
                     missing = 0 if head["record_type"] == "revisit" else head["payload_bytes"]
                     member = zlib.compressobj(GZIP_LEVEL, zlib.DEFLATED, 31)
                     out.write(member.compress(_headers(row, date)))
                 piece = data[i].as_buffer()
                 missing -= len(piece)
+                digest.update(piece)
                 out.write(member.compress(piece))
         if out:
             close_record()

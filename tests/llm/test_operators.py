@@ -16,6 +16,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from langsieve.llm import (
     chat_format,
@@ -219,7 +220,19 @@ def test_archives_round_trip(spark, tmp_path):
     assert (last["3"].refers_to, last["3"].bytes_so_far, last["3"].digest_so_far) == ("1", len(page), hashlib.sha256(page).hexdigest())
     assert {c.record_type for i, c in last.items() if i != "3"} == {"response"}
     names = [n for n in os.listdir(tmp_path) if n.endswith(".warc.gz")]
-    assert sum(gzip.open(tmp_path / n).read().count(b"WARC-Record-ID") for n in names) == len(rows)
+    archived = b"".join(gzip.open(tmp_path / n).read() for n in names)
+    assert archived.count(b"WARC-Record-ID") == len(rows)
+    declared = Counter(re.findall(rb"WARC-Payload-Digest: sha256:(\w+)", archived))
+    assert declared == Counter(hashlib.sha256(payload or b"").hexdigest().encode() for _, _, payload in rows)
+
+
+def test_damaged_payloads_are_not_archived(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "u", b"x" * 150_000)], "record_id long, target_uri string, payload binary")
+    chunks = warc.to_chunks(warc.with_record_types(pages))
+    # Damage made up for the test: the second chunk keeps its length but not its bytes.
+    damaged = chunks.withColumn("data", F.when(F.col("chunk_no") == 1, F.lit(b"y" * warc.CHUNK_BYTES)).otherwise(F.col("data")))
+    with pytest.raises(Exception, match="does not match its digest"):
+        warc.write_archives(damaged, str(tmp_path))
 
 
 def test_search_is_exact(spark):
