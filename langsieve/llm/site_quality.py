@@ -22,7 +22,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from langsieve.session import written
+from langsieve.session import numbered, written
 
 MAX_FIT_ROWS = 50_000
 KEEP_FROM = 0.5
@@ -63,20 +63,21 @@ def text_statistics(text: str | None) -> list[float]:
     ]
 
 
-def measured(docs: DataFrame, host: str, section: str) -> DataFrame:
-    """(doc_id, host, section, features) per row of ``docs``."""
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, host string, section string, features array<double>"
+def measured(docs: DataFrame, host: str, section: str, row: Column | None = None) -> DataFrame:
+    """(doc_id, row, host, section, features) per row of ``docs``; ``row`` is a long that tells rows apart, or null."""
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row long, host string, section string, features array<double>"
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             features = pa.array([text_statistics(t.as_py()) for t in batch.column("text")], pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("host"), batch.column("section"), features],
-                ["doc_id", "host", "section", "features"],
+                [*batch.select(["doc_id", "row", "host", "section"]).columns, features],
+                ["doc_id", "row", "host", "section", "features"],
             )
 
-    columns = [F.col("doc_id"), F.col(host).cast("string").alias("host"), F.col(section).cast("string").alias("section"), F.col("text")]
-    return docs.select(*columns).mapInArrow(measure, schema)
+    number = (F.lit(None) if row is None else row).cast("long").alias("row")
+    places = [F.col(host).cast("string").alias("host"), F.col(section).cast("string").alias("section")]
+    return docs.select("doc_id", number, *places, "text").mapInArrow(measure, schema)
 
 
 def fit_evidence(features: DataFrame, labels: DataFrame, max_rows: int = MAX_FIT_ROWS) -> Column:
@@ -143,9 +144,14 @@ def classify_quality(
     posterior), quality (both) and kept. Rows that repeat an id are judged each;
     null, empty and blank texts are judged by their all-zero statistics.
     """
-    features = written(measured(docs, host, section), "quality-features")
+    return _judged(measured(docs, host, section), labels, keep_from).drop("row")
+
+
+def _judged(features: DataFrame, labels: DataFrame, keep_from: float) -> DataFrame:
+    """The columns of ``classify_quality`` and ``row`` per row of ``measured``."""
+    features = written(features, "quality-features")
     log_odds = fit_evidence(features, labels)
-    judged = features.select("doc_id", "host", "section", F.greatest(F.lit(-30.0), F.least(F.lit(30.0), log_odds)).alias("evidence"))
+    judged = features.select("doc_id", "row", "host", "section", F.greatest(F.lit(-30.0), F.least(F.lit(30.0), log_odds)).alias("evidence"))
     judged = judged.withColumn("p", 1 / (1 + F.exp(-F.col("evidence"))))
     sites = site_posteriors(judged).select(
         F.col("host").alias("of_host"), F.col("section").alias("of_section"), "prior", "posterior"
@@ -154,12 +160,18 @@ def classify_quality(
     return (
         judged.join(sites, F.col("host").eqNullSafe(F.col("of_host")) & F.col("section").eqNullSafe(F.col("of_section")))
         .withColumn("quality", 1 / (1 + F.exp(-combined)))
-        .select("doc_id", F.col("p").alias("document_quality"), F.col("posterior").alias("site_quality"), "quality")
+        .select("doc_id", "row", F.col("p").alias("document_quality"), F.col("posterior").alias("site_quality"), "quality")
         .withColumn("kept", F.col("quality") >= keep_from)
     )
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, **settings) -> DataFrame:
-    """``docs`` without the rows whose document is rejected; rows without an id stay."""
-    rejected = classify_quality(docs, labels, **settings).where("not kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti")
+def keep_good(
+    docs: DataFrame, labels: DataFrame, host: str = "source", section: str = "lang", keep_from: float = KEEP_FROM
+) -> DataFrame:
+    """``docs`` without the rejected rows. Each row has its own verdict, also if its id is null or repeated."""
+    rows = numbered(docs, "quality-rows")
+    fields = rows.select(
+        "row", "doc.doc_id", "doc.text", F.col("doc")[host].alias("host"), F.col("doc")[section].alias("section")
+    )
+    verdicts = _judged(measured(fields, "host", "section", F.col("row")), labels, keep_from)
+    return rows.join(verdicts.where("not kept").select("row"), "row", "left_anti").select("doc.*")

@@ -282,6 +282,18 @@ def test_quality_model_on_held_out_rows(spark):
     assert site_quality.classify_quality(docs.limit(0), labels).count() == 0
 
 
+def test_rejected_rows_go_whatever_their_ids(spark):
+    rng = random.Random(4)
+    good = lambda: " ".join("".join(rng.choices("abcdefghij", k=rng.randint(2, 9))) for _ in range(80))
+    bad = lambda: " ".join(rng.choice(["BUY!!", "NOW!!"]) for _ in range(80))
+    rows = [(i, good() if i % 2 else bad(), "h", "en") for i in range(200)]
+    rows += [(doc_id, text(), "h", "en") for doc_id in (None, None, 900, 901) for text in (good, bad)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    kept = [tuple(r) for r in site_quality.keep_good(docs, labels).collect()]
+    assert sorted(map(str, kept)) == sorted(str(r) for r in rows if "!!" not in r[1])
+
+
 def test_sparse_sites_lean_on_their_parents(spark):
     rows = [("big", "x", 0.1)] * 200 + [("good", "x", 0.9)] * 200 + [("tiny", "x", 0.1)]
     means = {r.host: r.posterior for r in site_quality.site_posteriors(spark.createDataFrame(rows, "host string, section string, p double")).collect()}
