@@ -28,11 +28,12 @@ PACK_QUERIES = 512
 
 
 def sign_code(vector: Column) -> Column:
-    """64-bit code of a 64-dimensional vector: one bit per positive entry; null for other widths."""
+    """64-bit code of a 64-dimensional vector: one bit per positive entry; other widths are an error."""
     bits = F.aggregate(
         vector, F.lit(0).cast("long"), lambda code, x: F.shiftleft(code, 1).bitwiseOR(F.when(x > 0, 1).otherwise(0).cast("long"))
     )
-    return F.when(F.size(vector) == CODE_BITS, bits)
+    refused = F.raise_error(F.format_string(f"vectors need {CODE_BITS} entries, not %d", F.size(vector)))
+    return F.when(vector.isNull(), F.lit(None)).when(F.size(vector) == CODE_BITS, bits).otherwise(refused)
 
 
 class SegmentIndex:

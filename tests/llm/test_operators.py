@@ -248,6 +248,14 @@ def test_search_is_exact(spark):
         assert found == sorted((int(d), i) for i, d in enumerate(distances))[:7]
 
 
+def test_vectors_of_other_widths_are_refused(spark):
+    table = spark.createDataFrame([(1, [0.5] * 64), (2, None), (3, [0.5] * 384)], "id long, vector array<double>")
+    codes = table.select("id", hamming_search.sign_code(F.col("vector")).alias("code"))
+    assert [r.code for r in codes.where("id < 3").orderBy("id").collect()] == [-1, None]
+    with pytest.raises(Exception, match="vectors need 64 entries, not 384"):
+        hamming_search.nearest_codes(codes, codes).collect()
+
+
 def test_bigram_scores(docs, no_docs):
     pairs, singles, own = Counter(), Counter(), defaultdict(Counter)
     for r in docs.collect():
