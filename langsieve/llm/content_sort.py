@@ -8,8 +8,9 @@ with the smallest id stays.
 The splitters are sampled from a short prefix and a hash of each text, so the
 sample stays small however long texts are, and many texts with one opening
 still spread. A text that holds more than a thousandth of all rows is sorted
-in slices of about that size; there are at most a thousand such texts, and
-their digest, count and smallest id reach every task as a broadcast.
+in slices of about that size. Each slice finds its own smallest id and count,
+which are then merged per text. There are at most a thousand such texts, so
+what is known of them reaches every task as a broadcast.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from langsieve.session import written
+
 MAX_HOT_TEXTS = 1_000
 SPLITTER_CHARS = 16
 
@@ -33,20 +36,19 @@ def normalised(text: Column) -> Column:
     return F.when(F.contains(spaced, F.lit("  ")), F.regexp_replace(spaced, " {2,}", " ")).otherwise(spaced)
 
 
-def find_copies(docs: DataFrame) -> DataFrame:
+def find_copies(docs: DataFrame, slice_rows: float | None = None) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text), with the row that stays for it.
 
     Returns doc_id, keep_id, group_size, kept and text_sha256 (of the normalised
     text). Texts are equal when their normalised forms are. Rows that repeat id
     and text are copies too, of which one is kept; a row without an id is kept
-    only if no equal text has one.
+    only if no equal text has one. Texts with more than ``slice_rows`` copies (a
+    thousandth of all rows by default) are sorted in slices.
     """
     texts = docs.select("doc_id", normalised(F.col("text")).alias("text"))
-    counts = texts.groupBy(F.sha2("text", 256).alias("sha")).agg(
-        F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_id")
-    )
-    slice_rows = max(1.0, docs.count() / MAX_HOT_TEXTS)
-    hot = counts.where(F.col("n") > slice_rows).select("sha", "first_id", "n", F.ceil(F.col("n") / slice_rows).alias("slices"))
+    counts = texts.groupBy(F.sha2("text", 256).alias("sha")).agg(F.count(F.lit(1)).alias("n"))
+    slice_rows = slice_rows or max(1.0, docs.count() / MAX_HOT_TEXTS)
+    hot = counts.where(F.col("n") > slice_rows).select("sha", F.ceil(F.col("n") / slice_rows).alias("slices"))
 
     sha = F.sha2("text", 256)
     sliced = (
@@ -59,11 +61,23 @@ def find_copies(docs: DataFrame) -> DataFrame:
     order = ["prefix", "hash", "slice"]
     in_order = Window.partitionBy(*order, "text").orderBy(F.col("doc_id").asc_nulls_last())
     equal = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
+    compared = (
         sliced.repartitionByRange(*order)
         .withColumn("place", F.row_number().over(in_order))
-        .withColumn("keep_id", F.coalesce("first_id", F.min("doc_id").over(equal)))
-        .withColumn("group_size", F.coalesce("n", F.count(F.lit(1)).over(equal)))
+        .withColumn("first_id", F.min("doc_id").over(equal))
+        .withColumn("n", F.count(F.lit(1)).over(equal))
+        .select("doc_id", "sha", "slices", "place", "first_id", "n")
+    )
+    compared = written(compared, "compared-texts")
+    merged = (
+        compared.where("slices is not null and place = 1")
+        .groupBy("sha")
+        .agg(F.min("first_id").alias("merged_id"), F.sum("n").alias("merged_n"))
+    )
+    return (
+        compared.join(F.broadcast(merged), "sha", "left")
+        .withColumn("keep_id", F.coalesce("merged_id", "first_id"))
+        .withColumn("group_size", F.coalesce("merged_n", "n"))
         .select(
             "doc_id",
             "keep_id",

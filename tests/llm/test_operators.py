@@ -77,6 +77,16 @@ def test_repeated_rows_keep_one_copy(spark):
     assert sum(r.kept for r in found) == 1 and {r.group_size for r in found} == {3}
 
 
+@pytest.mark.parametrize("slice_rows", [1, 7, 1000])
+def test_sorted_slices_decide_every_group(spark, slice_rows):
+    rows = [(i, "often") for i in range(5, 45)] + [(5, "often"), (None, "often"), (None, "no id"), (None, "no id"), (1, "once")]
+    found = content_sort.find_copies(spark.createDataFrame(rows, "doc_id long, text string"), slice_rows=slice_rows).collect()
+    assert Counter((r.text_sha256, r.keep_id, r.group_size) for r in found) == {
+        (sha("often"), 5, 42): 42, (sha("no id"), None, 2): 2, (sha("once"), 1, 1): 1
+    }
+    assert sorted(str(r.doc_id) for r in found if r.kept) == ["1", "5", "None"]
+
+
 def test_repeated_lines_go_everywhere(docs, no_docs):
     rows, found_in = docs.collect(), Counter()
     key = lambda line: line.encode().strip().lower()
