@@ -6,10 +6,25 @@ return one row per input row, with digests of what the operator made.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from langsieve.llm import content_sort, hamming_search, line_runs, ngram_score, packing, simhash, site_quality, source_mix, warc
+from langsieve.llm import (
+    content_sort,
+    hamming_search,
+    line_runs,
+    ngram_score,
+    packing,
+    shortest_pack,
+    simhash,
+    site_quality,
+    source_mix,
+    token_links,
+    warc,
+    whitening,
+)
 from langsieve.session import scratch_dir
 from langsieve.sources.tables import table_path
 
@@ -85,3 +100,21 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality from its text and its site, and whether it is kept."""
     labels = spark.read.parquet(table_path(folder, "labels"))
     return site_quality.classify_quality(read_documents(spark, folder), labels)
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer match in every document."""
+    return token_links.align_tokenizers(read_documents(spark, folder), os.environ["TOKENIZER_DIR"])
+
+
+def unpadded_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every token of every document lies in training sequences without padding."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    placed = shortest_pack.pack_documents(read_documents(spark, folder), tokenizer)
+    return placed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the sixteen strongest principal components, whitened."""
+    whitened = whitening.whiten(spark.read.parquet(table_path(folder, "embeddings")))
+    return whitened.withColumn("deviation", F.col("deviation").cast("long"))
