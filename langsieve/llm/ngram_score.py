@@ -1,90 +1,187 @@
-"""Score documents with a stupid-backoff bigram model of the whole corpus.
-
-The model is relational: count tables of word pairs and of words over all
-documents, keyed by 64-bit hashes. Each document's pairs are exploded, joined
-to the counts and summed up again. A document does not vouch for itself: a
-pair's occurrences in the document at hand are taken out of its counts, so
-text that occurs nowhere else backs off and scores low. For a word ``w`` after
-``v``, with the document's own occurrences of the pair subtracted from c(v w)
-and c(v),
-
-    score = c(v w) / c(v)                 if the pair occurs in another document
-          = backoff * c(w) / total words  otherwise
-
-Only pairs found in two or more documents can be seen elsewhere, so the pair
-table holds no others. Pairs are handled in ``passes`` ranges of their hash, one
-after the other, which divides the disk space of the shuffles by as much.
+"""Score how fluent documents are with a stupid-backoff n-gram model of all other documents.
+
+The model is a set of count tables over every n-gram of the corpus, up to ``order``
+words long, partitioned by the n-grams' hash. A document never vouches for itself:
+its own occurrences are taken out of every count, so text found nowhere else scores
+low however often it repeats itself. For a word w after the words h,
+
+    score(w | h) = c(h w) / c(h)              if another document holds h w
+                 = backoff * score(w | h')    otherwise, h' being h without its first word
+    score(w)     = c(w) / words of all other documents
+
+A word found nowhere else counts as if found once. A document's score is the mean of
+the logarithms.
+
+Texts are hashed once, in blocks of documents. Each block sends every different
+n-gram once, with its count, to the part of the tables that the hash belongs to, and
+gets the corpus's count back. So a phrase that all documents share costs one entry per
+block and floods no task. The parts are handled in ``passes`` turns, which divides the
+disk space of the shuffle by as much.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from langsieve.session import written
 
+ORDER = 3
 BACKOFF = 0.4
 PASSES = 2
+BLOCK_BYTES = 4_000_000
+PART_GRAMS = 1_000_000
+WORD = re.compile(r"[^ \t-\r]+")
 
 
-def word_hashes(text: Column) -> Column:
-    """Hashes of a text's words in order, lower-cased and parted by ASCII white space."""
-    words = F.split(F.lower(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x09-\x0D]", " "))), " +")
-    return F.when(F.get(words, F.lit(0)) != "", F.transform(words, lambda w: F.xxhash64(w))).otherwise(F.array().cast("array<long>"))
+def hashed_blocks(docs: DataFrame) -> DataFrame:
+    """Documents in blocks of about ``BLOCK_BYTES`` of text, one row per block.
+
+    doc_ids and sizes (words) hold one entry per document, words the number of each
+    word in ``hashes``, the block's different words.
+    """
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+
+    def hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import xxhash
+
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+            cuts = np.flatnonzero(np.diff(ends // BLOCK_BYTES, prepend=0, append=-1))
+            for start, end in zip(np.unique([0, *cuts]), np.unique([0, *cuts])[1:], strict=False):
+                rows = batch.slice(start, end - start)
+                texts = [WORD.findall((t or "").lower()) for t in rows.column("text").to_pylist()]
+                number = {word: i for i, word in enumerate(dict.fromkeys(chain.from_iterable(texts)))}
+                hashes = np.array([xxhash.xxh64_intdigest(word.encode()) for word in number], np.uint64).view(np.int64)
+                words = np.fromiter(map(number.__getitem__, chain.from_iterable(texts)), np.int32)
+                columns = [np.array([len(t) for t in texts], np.int32), words, hashes]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([block]),
+                        pa.array([len(words)]),
+                        pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows.column("doc_id")),
+                        *(pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), pa.array(c)) for c in columns),
+                    ],
+                    ["block", "n_words", "doc_ids", "sizes", "words", "hashes"],
+                )
+                block += 1
+
+    schema = f"block long, n_words long, doc_ids array<{id_type}>, sizes array<int>, words array<int>, hashes array<long>"
+    return docs.select("doc_id", "text").mapInArrow(hash_words, schema)
+
+
+def block_grams(block: pa.RecordBatch | pa.Table, row: int, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the n-grams that end at each word of a block, one line per length.
+
+    Also returns each word's document and its place in it, from 0. A place holds no
+    n-gram longer than the words up to it; entries there are meaningless.
+    """
+    sizes, words, hashes = (block.column(c)[row].values.to_numpy(zero_copy_only=False) for c in ("sizes", "words", "hashes"))
+    document = np.repeat(np.arange(len(sizes)), sizes)
+    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    grams = np.zeros((order, len(words)), np.uint64)
+    grams[0] = hashes.view(np.uint64)[words]
+    for k in range(1, order):
+        mixed = (grams[k - 1, :-1] ^ (grams[k - 1, :-1] >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + grams[0, 1:]
+        grams[k, 1:] = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return grams, document, place
 
 
-def _pairs(rows: DataFrame, part: int, passes: int) -> DataFrame:
-    """(row, pair, first, last, n) for the pairs whose hash belongs to this pass."""
-    follows = F.zip_with(
-        "words",
-        F.slice("words", 2, F.size("words")),
-        lambda v, w: F.struct(v.alias("first"), w.alias("last")),
-    )
-    exploded = rows.select("row", F.explode(follows).alias("p")).where("p.last is not null")
-    pair = F.xxhash64("p.first", "p.last")
-    return exploded.select("row", pair.alias("pair"), "p.first", "p.last").where(F.pmod("pair", F.lit(passes)) == part)
+def _whole(grams: np.ndarray, place: np.ndarray) -> np.ndarray:
+    return place >= np.arange(len(grams))[:, None]
 
 
-def score_documents(docs: DataFrame, passes: int = PASSES, backoff: float = BACKOFF) -> DataFrame:
-    """Mean log10 word score per document of ``docs`` (doc_id, text): doc_id, n_words, score.
+def gram_counts(blocks: DataFrame, order: int, bits: int, turn: int, passes: int) -> DataFrame:
+    """(block, part, grams, counts): a block's different n-grams in the parts of this turn.
+
+    An n-gram's part is given by the first ``bits`` of its hash.
+    """
 
-    The first word of a text is not scored. Documents with fewer than two words
-    have a null score. Rows that repeat an id are one document, and rows without
-    an id another; null texts have no words.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                grams, _, place = block_grams(batch, row, order)
+                held = grams[_whole(grams, place)]
+                held = held[(held >> np.uint64(64 - bits)) % np.uint64(passes) == turn]
+                different, counts = np.unique(held, return_counts=True)
+                parts, first = np.unique(different >> np.uint64(64 - bits), return_index=True)
+                starts = pa.array(np.append(first, len(different)), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.full(len(parts), batch.column("block")[row].as_py())),
+                        pa.array(parts.astype(np.int64)),
+                        pa.ListArray.from_arrays(starts, pa.array(different.view(np.int64))),
+                        pa.ListArray.from_arrays(starts, pa.array(counts.astype(np.int32))),
+                    ],
+                    ["block", "part", "grams", "counts"],
+                )
+
+    return blocks.mapInArrow(count, "block long, part long, grams array<long>, counts array<int>")
+
+
+def corpus_counts(counts: DataFrame) -> DataFrame:
+    """(block, part, totals): the corpus's count of each n-gram of ``counts``, in the same order."""
+
+    def add_up(part: pa.Table) -> pa.Table:
+        grams, counts = (pc.list_flatten(part.column(c)).to_numpy() for c in ("grams", "counts"))
+        _, number = np.unique(grams, return_inverse=True)
+        totals = np.bincount(number, counts).astype(np.int64)[number]  # exact below 2^53
+        starts = np.append(0, np.cumsum(pc.list_value_length(part.column("grams")).to_numpy()))
+        lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(totals))
+        return pa.table({"block": part.column("block"), "part": part.column("part"), "totals": lists})
+
+    return counts.groupBy("part").applyInArrow(add_up, "block long, part long, totals array<long>")
+
+
+def score_blocks(blocks: DataFrame, totals: DataFrame, n_words: int, order: int, backoff: float) -> DataFrame:
+    """(doc_id, n_words, score) for the documents of ``blocks``, given all their n-grams' ``totals``."""
+    id_type = blocks.schema["doc_ids"].dataType.elementType.simpleString()
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        block, answers = block.combine_chunks(), answers.sort_by("part")
+        grams, document, place = block_grams(block, 0, order)
+        whole, sizes = _whole(grams, place), np.bincount(document, minlength=len(block.column("doc_ids")[0]))
+        _, number = np.unique(grams[whole], return_inverse=True)
+        # Parts follow the order of the hashes, so the answers line up with the sorted n-grams.
+        corpus = pc.list_flatten(answers.column("totals")).to_numpy()
+        of_document = number * len(sizes) + np.broadcast_to(document, grams.shape)[whole]
+        _, own, times = np.unique(of_document, return_inverse=True, return_counts=True)
+        others = np.zeros(grams.shape)
+        others[whole] = corpus[number] - times[own]
+
+        with np.errstate(divide="ignore", invalid="ignore"):
+            logs = np.log10(np.maximum(others[0], 1) / (n_words - sizes[document]))
+            for k in range(1, order):
+                seen = np.log10(others[k] / np.append(1, others[k - 1, :-1]))
+                logs = np.where(others[k] > 0, seen, logs + np.where(whole[k], np.log10(backoff), 0))
+            means = np.bincount(document, logs, len(sizes)) / sizes
+        scores = pa.array(means, mask=~np.isfinite(means))
+        return pa.table({"doc_id": block.column("doc_ids")[0].values, "n_words": sizes.astype(np.int64), "score": scores})
+
+    pairs = blocks.groupBy("block").cogroup(totals.groupBy("block"))
+    return pairs.applyInArrow(score, f"doc_id {id_type}, n_words long, score double")
+
+
+def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF, passes: int = PASSES) -> DataFrame:
+    """Mean log10 word score per row of ``docs`` (doc_id, text): doc_id, n_words, score.
+
+    Words are lower-cased and parted by ASCII white space. Every row is a document of its
+    own, also when it repeats an id, has none, or repeats a text: copies vouch for each
+    other. Null and empty texts have a null score, as has a document without others to
+    compare it with. Other columns are ignored.
     """
-    rows = docs.select(F.col("doc_id").alias("row"), word_hashes(F.col("text")).alias("words"))
-    words = written(
-        rows.select(F.explode("words").alias("last")).groupBy("last").agg(F.count(F.lit(1)).alias("n_last")), "word-counts"
-    )
-    total = words.agg(F.sum("n_last")).first()[0] or 1
-
-    parts = []
-    for part in range(passes):
-        own = _pairs(rows, part, passes).groupBy("row", "pair", "first", "last").agg(F.count(F.lit(1)).alias("n"))
-        shared = (
-            own.groupBy("pair", "first")
-            .agg(F.sum("n").alias("n_pair"), F.count(F.lit(1)).alias("n_docs"))
-            .where("n_docs > 1")
-            .join(words.select(F.col("last").alias("first"), F.col("n_last").alias("n_first")), "first")
-            .select("pair", "n_pair", "n_first")
-        )
-        shared = written(shared, "shared-pairs")
-        looked_up = own.join(shared.hint("shuffle_hash"), "pair", "left")
-        seen = F.log10((F.col("n_pair") - F.col("n")) / (F.col("n_first") - F.col("n")))
-        # Unseen pairs fall back to their last word; per document and word they are one row.
-        partial = looked_up.groupBy("row", F.when(F.col("n_pair").isNull(), F.col("last")).alias("last")).agg(
-            F.sum("n").alias("n"), F.sum(F.col("n") * seen).alias("log_score")
-        )
-        parts.append(written(partial, "pair-scores"))
-
-    scored = reduce(DataFrame.unionByName, parts).join(words.hint("shuffle_hash"), "last", "left")
-    unseen = F.log10(F.lit(backoff / total) * F.col("n_last"))
-    sums = scored.groupBy("row").agg(
-        F.sum("n").alias("n"), F.sum(F.coalesce("log_score", F.col("n") * unseen)).alias("log_score")
-    )
-    sizes = rows.groupBy("row").agg(F.sum(F.size("words")).alias("n_words"))
-    return sizes.join(sums, sizes["row"].eqNullSafe(sums["row"]), "left").select(
-        sizes["row"].alias("doc_id"), "n_words", (F.col("log_score") / F.col("n")).alias("score")
-    )
+    blocks = written(hashed_blocks(docs), "word-blocks")
+    n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
+    bits = max(1, (n_words * order // PART_GRAMS).bit_length())
+    totals = [written(corpus_counts(gram_counts(blocks, order, bits, turn, passes)), "ngram-counts") for turn in range(passes)]
+    return score_blocks(blocks, reduce(DataFrame.unionByName, totals), n_words, order, backoff)

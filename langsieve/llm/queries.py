@@ -92,7 +92,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ngram_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's mean word score under a bigram model of all other documents."""
+    """Every document's mean word score under a trigram model of all other documents."""
     return ngram_score.score_documents(read_documents(spark, folder))
 
 

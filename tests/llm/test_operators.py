@@ -266,24 +266,36 @@ def test_vectors_of_other_widths_are_refused(spark):
         hamming_search.nearest_codes(codes, codes).collect()
 
 
-def test_bigram_scores(docs, no_docs):
-    pairs, singles, own = Counter(), Counter(), defaultdict(Counter)
-    for r in docs.collect():
-        words = re.findall(r"[^\x20\x09-\x0D]+", (r.text or "").lower())
-        singles.update(words)
-        own[r.doc_id].update(itertools.pairwise(words))
-    for counts in own.values():
-        pairs.update(counts)
-    total = sum(singles.values())
-    got = {r.doc_id: r.score for r in ngram_score.score_documents(docs).collect()}
-    assert got.keys() == own.keys()
-    for doc, counts in own.items():
-        logs = 0.0
-        for (v, w), n in counts.items():
-            seen = pairs[v, w] - n
-            logs += n * math.log10(seen / (singles[v] - n) if seen else 0.4 * singles[w] / total)
-        assert got[doc] == (pytest.approx(logs / sum(counts.values())) if counts else None)
-    assert ngram_score.score_documents(no_docs).count() == 0
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_ngram_scores(docs, no_docs, order, monkeypatch):
+    monkeypatch.setattr(ngram_score, "BLOCK_BYTES", 3_000)
+    monkeypatch.setattr(ngram_score, "PART_GRAMS", 500)
+    texts = [(r.doc_id, re.findall(r"[^\x20\x09-\x0D]+", (r.text or "").lower())) for r in docs.collect()]
+    grams = lambda words: Counter(tuple(words[i : i + k]) for k in range(1, order + 1) for i in range(len(words) - k + 1))
+    corpus, total = sum((grams(words) for _, words in texts), Counter()), sum(len(words) for _, words in texts)
+    expected = []
+    for doc_id, words in texts:
+        others, logs = corpus - grams(words), 0.0
+        for i in range(len(words)):
+            longest = min(order, i + 1)
+            for k in range(longest, 0, -1):
+                gram = tuple(words[i - k + 1 : i + 1])
+                if others[gram] or k == 1:
+                    logs += math.log10(max(others[gram], 1) / (others[gram[:-1]] if k > 1 else total - len(words)) * 0.4 ** (longest - k))
+                    break
+        expected.append((str(doc_id), len(words), pytest.approx(logs / len(words)) if words else None))
+    found = [(str(r.doc_id), r.n_words, r.score) for r in ngram_score.score_documents(docs, order).collect()]
+    by_key = lambda row: (row[0], row[1])
+    assert sorted(found, key=by_key) == sorted(expected, key=by_key)
+    assert ngram_score.score_documents(no_docs, order).count() == 0
+
+
+def test_repeated_junk_scores_below_fluent_text(spark):
+    rng = random.Random(9)
+    phrases = [" ".join(rng.choices(["the", "sea", "was", "calm", "and", "boats", "came", "home", "late"], k=5)) for _ in range(20)]
+    rows = [(i, " ".join(rng.choices(phrases, k=12))) for i in range(30)] + [(99, "zz qq " * 200), (100, "the the " * 200)]
+    scores = {r.doc_id: r.score for r in ngram_score.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert scores.pop(99) < scores.pop(100) < min(scores.values())
 
 
 def test_quality_model_on_held_out_rows(spark):
