@@ -22,8 +22,8 @@ from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -172,7 +172,7 @@ def linked_tokens(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     Returns doc_id; n_a, n_b tokens; n_groups; n_overlaps and n_shared, the numbers of
     links by shared bytes and by shared group; groups, written ``a1,a2|b1;a3|b2,b3``;
     and links, one number per pair of tokens that end together: its a id times b's
-    vocabulary size plus its b id. Null and empty texts, and texts whose bytes a
+    vocabulary size plus its b id, in 32 bits. Null and empty texts, and texts whose bytes a
     tokenizer does not keep, have no tokens. Repeated rows are returned as they are.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -183,11 +183,11 @@ def linked_tokens(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
             for at in range(0, len(batch), ROWS_AT_ONCE):
                 part = batch.slice(at, ROWS_AT_ONCE)
                 counts, groups, pairs, first = linker.documents(part.column("text").to_pylist())
-                links = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(pairs))
+                links = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(pairs.astype(np.int32)))
                 columns = [part.column("doc_id"), *map(pa.array, counts), pa.array(groups, pa.string()), links]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", *COUNTS, "groups", "links"])
 
-    schema = f"doc_id {id_type}, {', '.join(f'{c} long' for c in COUNTS)}, groups string, links array<long>"
+    schema = f"doc_id {id_type}, {', '.join(f'{c} long' for c in COUNTS)}, groups string, links array<int>"
     return docs.select("doc_id", "text").mapInArrow(link, schema)
 
 
@@ -200,20 +200,26 @@ def with_link_counts(linked: DataFrame, size_b: int) -> DataFrame:
     """
     counts = linked.select(F.explode("links").alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("n"))
     table = counts.toPandas().sort_values("pair")  # bounded by the vocabularies, see the module's notes
-    pairs, n = table["pair"].to_numpy(np.int64), table["n"].to_numpy(np.int64)
-    is_best = (table["n"] == table.groupby(table["pair"] % size_b)["n"].transform("max")).to_numpy(bool)
-
-    @F.pandas_udf("n_best long, count_sum long")
-    def look_up(links: pd.Series) -> pd.DataFrame:
-        sizes = links.map(len).to_numpy(np.int64)
-        at = np.searchsorted(pairs, np.concatenate([np.zeros(0, np.int64), *links]))
-        best, total = (np.concatenate([[0], np.cumsum(values[at])]) for values in (is_best.astype(np.int64), n))
-        ends = np.cumsum(sizes)
-        return pd.DataFrame({"n_best": best[ends] - best[ends - sizes], "count_sum": total[ends] - total[ends - sizes]})
-
-    others = [c for c in linked.columns if c != "links"]
-    found = linked.select(*others, F.size("links").cast("long").alias("n_links"), look_up("links").alias("found"))
-    return found.select(*others, "n_links", "found.*")
+    pairs, n = table["pair"].to_numpy(np.int32), table["n"].to_numpy(np.int64)
+    is_best = (table["n"] == table.groupby(table["pair"] % size_b)["n"].transform("max")).to_numpy(np.int64)
+
+    others = [f for f in linked.schema.fields if f.name != "links"]
+    names = [f.name for f in others]
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                links = part.column("links")
+                first = _starts(np.cumsum(pc.list_value_length(links).to_numpy()))
+                at = np.searchsorted(pairs, links.flatten().to_numpy())
+                sums = [np.diff(np.append(0, np.cumsum(values[at]))[first]) for values in (is_best, n)]
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c) for c in names), *map(pa.array, (np.diff(first), *sums))], [*names, "n_links", "n_best", "count_sum"]
+                )
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in others)
+    return linked.mapInArrow(look_up, f"{schema}, n_links long, n_best long, count_sum long")
 
 
 def align_tokenizers(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
