@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from langsieve import TARGET_LANG
 from langsieve.functions.text import normalize_code, normalize_verdict
+from langsieve.operators.joins import join_as_of
 from langsieve.sources.tables import unique_docs
 
 
@@ -43,6 +44,20 @@ def current_labels(doc_langs: DataFrame) -> DataFrame:
     )
 
 
+def labels_as_of(messages: DataFrame, doc_langs: DataFrame) -> DataFrame:
+    """Each message once, with the label of its document that was in force when it was crawled.
+
+    That is the newest label detected no later than ``event_ts`` (ties: larger
+    ``label_row_id``). Messages without one, or without a crawl time, have null in lang,
+    confidence and detected_at.
+    """
+    first = F.min(F.struct("arrival_ts", "doc_id", "event_ts")).alias("first")
+    once = messages.groupBy("msg_id").agg(first).select("msg_id", "first.doc_id", "first.event_ts")
+    events = doc_langs.select("doc_id", "detected_at", "label_row_id", normalize_code("lang").alias("lang"), "confidence")
+    found = join_as_of(once, events, "doc_id", "event_ts", "detected_at", ["label_row_id"])
+    return found.select("msg_id", "doc_id", "event_ts", "event.lang", "event.confidence", "event.detected_at")
+
+
 def labelled_docs(corpus: DataFrame, doc_langs: DataFrame, *columns: str, unlabelled: str | None = "unk") -> DataFrame:
     """Corpus documents (one row per ``doc_id``) with their current ``lang``.
 

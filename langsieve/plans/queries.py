@@ -661,6 +661,12 @@ def unknown_language(spark: SparkSession, sf_dir: str) -> DataFrame:
     return langid.detect_or_unknown(unique_docs(read_corpus(spark, sf_dir), "text"), model)
 
 
+def language_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's stretches of one language, so that foreign passages can be cut out."""
+    model = langid.fit_profiles(read_samples(spark, sf_dir))
+    return langid.language_runs(unique_docs(read_corpus(spark, sf_dir), "text"), model)
+
+
 def detect_corpus_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Label the corpus with detected languages and save it partitioned by split."""
     return corpus_jobs.detect_corpus_languages(
@@ -745,6 +751,11 @@ def refresh_corpus_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def labels_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every crawled page, the detector label that was in force when it was crawled."""
+    return labels.labels_as_of(read_table(spark, sf_dir, "incoming_docs"), read_doc_langs(spark, sf_dir))
+
+
 # -- trust in labels ------------------------------------------------------------------------------
 
 

@@ -99,24 +99,17 @@ def detect_incoming(spark: SparkSession, source: str, samples: DataFrame, sink:
     """Label each message's language once, appending (msg_id, doc_id, host, lang).
 
     Each epoch is scored by the same batch detector as the corpus, with the
-    profile table fitted once and cached; the epoch's rows go to their own
-    partition of the sink, so a retried epoch replaces its output.
+    profile table fitted once; the epoch's rows go to their own partition of the
+    sink, so a retried epoch replaces its output.
     """
     model = langid.fit_profiles(samples)
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()  # read twice below; the state function should run once
-        try:
-            labelled = langid.detect_or_unknown(batch, model, id_col="msg_id", keep=["doc_id", "host"])
-            keyed_table.merge_batch(labelled.select("msg_id", "doc_id", "host", "lang"), sink, str(epoch))
-        finally:
-            batch.unpersist()
+        labelled = langid.detect_or_unknown(batch, model, id_col="msg_id", keep=["doc_id", "host"])
+        keyed_table.merge_batch(labelled.select("msg_id", "doc_id", "host", "lang"), sink, str(epoch))
 
-    try:
-        deliveries = first_deliveries(read_incoming(spark, source, files_per_batch, pattern))
-        _run(deliveries.writeStream.foreachBatch(per_batch), checkpoint)
-    finally:
-        model.release()
+    deliveries = first_deliveries(read_incoming(spark, source, files_per_batch, pattern))
+    _run(deliveries.writeStream.foreachBatch(per_batch), checkpoint)
     return keyed_table.read_log(spark, sink, LANG_SCHEMA).drop("batch")
 
 
@@ -168,11 +161,8 @@ def foreign_rate_windows(
         finally:
             batch.unpersist()
 
-    try:
-        deliveries = first_deliveries(read_incoming(spark, source, files_per_batch, pattern))
-        _run(deliveries.writeStream.foreachBatch(per_batch), checkpoint)
-    finally:
-        model.release()
+    deliveries = first_deliveries(read_incoming(spark, source, files_per_batch, pattern))
+    _run(deliveries.writeStream.foreachBatch(per_batch), checkpoint)
     print(f"late or undated messages dropped: {keyed_table.read_log(spark, late_sink, LATE_SCHEMA).count()}")
     return window_counts(spark, sink)
 
