@@ -48,24 +48,39 @@ class WordEncoder:
     SIGNS = r"!-/:-@\[-`{-~"
     UNUSUAL = re.compile(f"[^\\t-\\r -~{LATIN}]|<\\|")
     PARTS = re.compile(f"'?[{LATIN}]+|[0-9]+|[{SIGNS}]+")
+    LETTERS = re.compile(f"[{LATIN}]+")
     WORDS = re.compile(r"[^ \t-\r]+")
-    KEPT = 200_000
+    KEPT, TOGETHER = 400_000, 200
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.ends_word = np.array([token.endswith("</w>") for token in tokens])
         self.known: dict[str, bytes] = {}
 
+    def learn(self, words: list[str]) -> None:
+        """Add the ids of new words. Words of letters alone are encoded many at a time, as one text."""
+        plain = [*filter(self.LETTERS.fullmatch, words)]
+        groups = [plain[at : at + self.TOGETHER] for at in range(0, len(plain), self.TOGETHER)]
+        encoded = self.tokenizer.encode_batch_fast([" ".join(group) for group in groups], add_special_tokens=False)
+        for group, found in zip(groups, encoded, strict=True):
+            ids = np.array(found.ids, "<u4")
+            ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * ID_BYTES).tolist()
+            ids = ids.tobytes()
+            self.known.update(zip(group, map(ids.__getitem__, map(slice, [0, *ends[:-1]], ends)), strict=True))
+        others = [*set(words).difference(plain)]
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Every text's ids as little-endian unsigned 32-bit numbers."""
         words = [self.WORDS.findall(t) if self.UNUSUAL.search(t) else self.PARTS.findall(t.lower()) for t in texts]
         if len(self.known) > self.KEPT:
             self.known.clear()
-        new = [*set(chain.from_iterable(words)).difference(self.known)]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        self.learn([*set(chain.from_iterable(words)).difference(self.known)])
         return [b"".join(map(self.known.__getitem__, text)) for text in words]
 
 
