@@ -129,31 +129,34 @@ def gram_counts(blocks: DataFrame, order: int, bits: int, turn: int, passes: int
     return blocks.mapInArrow(count, "block long, part long, grams array<long>, counts array<int>")
 
 
-def corpus_counts(counts: DataFrame) -> DataFrame:
-    """(block, part, totals): the corpus's count of each n-gram of ``counts``, in the same order."""
+def counts_elsewhere(counts: DataFrame) -> DataFrame:
+    """(block, part, elsewhere): the count in all other blocks of each n-gram of ``counts``, in the same order.
+
+    Most n-grams are found in one block only, so the result is mostly zeros and packs well.
+    """
 
     def add_up(part: pa.Table) -> pa.Table:
         grams, counts = (pc.list_flatten(part.column(c)).to_numpy() for c in ("grams", "counts"))
         _, number = np.unique(grams, return_inverse=True)
-        totals = np.bincount(number, counts).astype(np.int64)[number]  # exact below 2^53
+        elsewhere = np.bincount(number, counts).astype(np.int64)[number] - counts  # exact below 2^53
         starts = np.append(0, np.cumsum(pc.list_value_length(part.column("grams")).to_numpy()))
-        lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(totals))
-        return pa.table({"block": part.column("block"), "part": part.column("part"), "totals": lists})
+        lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(elsewhere))
+        return pa.table({"block": part.column("block"), "part": part.column("part"), "elsewhere": lists})
 
-    return counts.groupBy("part").applyInArrow(add_up, "block long, part long, totals array<long>")
+    return counts.groupBy("part").applyInArrow(add_up, "block long, part long, elsewhere array<long>")
 
 
-def score_blocks(blocks: DataFrame, totals: DataFrame, n_words: int, order: int, backoff: float) -> DataFrame:
-    """(doc_id, n_words, score) for the documents of ``blocks``, given all their n-grams' ``totals``."""
+def score_blocks(blocks: DataFrame, elsewhere: DataFrame, n_words: int, order: int, backoff: float) -> DataFrame:
+    """(doc_id, n_words, score) for the documents of ``blocks``, given all their n-grams' counts ``elsewhere``."""
     id_type = blocks.schema["doc_ids"].dataType.elementType.simpleString()
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         block, answers = block.combine_chunks(), answers.sort_by("part")
         grams, document, place = block_grams(block, 0, order)
         whole, sizes = _whole(grams, place), np.bincount(document, minlength=len(block.column("doc_ids")[0]))
-        _, number = np.unique(grams[whole], return_inverse=True)
+        _, number, counts = np.unique(grams[whole], return_inverse=True, return_counts=True)
         # Parts follow the order of the hashes, so the answers line up with the sorted n-grams.
-        corpus = pc.list_flatten(answers.column("totals")).to_numpy()
+        corpus = counts + pc.list_flatten(answers.column("elsewhere")).to_numpy()
         of_document = number * len(sizes) + np.broadcast_to(document, grams.shape)[whole]
         _, own, times = np.unique(of_document, return_inverse=True, return_counts=True)
         others = np.zeros(grams.shape)
@@ -168,7 +171,7 @@ def score_blocks(blocks: DataFrame, totals: DataFrame, n_words: int, order: int,
         scores = pa.array(means, mask=~np.isfinite(means))
         return pa.table({"doc_id": block.column("doc_ids")[0].values, "n_words": sizes.astype(np.int64), "score": scores})
 
-    pairs = blocks.groupBy("block").cogroup(totals.groupBy("block"))
+    pairs = blocks.groupBy("block").cogroup(elsewhere.groupBy("block"))
     return pairs.applyInArrow(score, f"doc_id {id_type}, n_words long, score double")
 
 
@@ -183,5 +186,5 @@ def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
     blocks = written(hashed_blocks(docs), "word-blocks")
     n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
     bits = max(1, (n_words * order // PART_GRAMS).bit_length())
-    totals = [written(corpus_counts(gram_counts(blocks, order, bits, turn, passes)), "ngram-counts") for turn in range(passes)]
-    return score_blocks(blocks, reduce(DataFrame.unionByName, totals), n_words, order, backoff)
+    elsewhere = [written(counts_elsewhere(gram_counts(blocks, order, bits, turn, passes)), "ngram-counts") for turn in range(passes)]
+    return score_blocks(blocks, reduce(DataFrame.unionByName, elsewhere), n_words, order, backoff)
