@@ -183,8 +183,11 @@ def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
     other. Null and empty texts have a null score, as has a document without others to
     compare it with. Other columns are ignored.
     """
-    blocks = written(hashed_blocks(docs), "word-blocks")
+    blocks = written(hashed_blocks(docs), "word-blocks", compression="zstd")
     n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
     bits = max(1, (n_words * order // PART_GRAMS).bit_length())
-    elsewhere = [written(counts_elsewhere(gram_counts(blocks, order, bits, turn, passes)), "ngram-counts") for turn in range(passes)]
+    elsewhere = [
+        written(counts_elsewhere(gram_counts(blocks, order, bits, turn, passes)), "ngram-counts", compression="zstd")
+        for turn in range(passes)
+    ]
     return score_blocks(blocks, reduce(DataFrame.unionByName, elsewhere), n_words, order, backoff)
