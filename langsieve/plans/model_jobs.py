@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from langsieve.functions.keys import slot
 from langsieve.operators import labels, metrics, models, sampling, tuning
-from langsieve.session import input_key, path_exists, work_dir
+from langsieve.session import input_state, path_exists, work_dir
 from langsieve.sources.tables import table_path
 from langsieve.sources.vectors import read_vectors, train_test, valid_examples
 
@@ -33,8 +33,9 @@ def sides(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
     return train_test(vector_examples(spark, sf_dir))
 
 
-def model_path(spark: SparkSession, sf_dir: str, name: str) -> str:
-    return work_dir(spark, "models", input_key(sf_dir), name)
+def model_path(spark: SparkSession, sf_dir: str, name: str, tables: tuple[str, ...] = ("tfidf_rows",)) -> str:
+    """Where a model fitted on these tables is saved; changed tables lead to another place, so to a new fit."""
+    return work_dir(spark, "models", input_state(spark, *[table_path(sf_dir, t) for t in tables]), name)
 
 
 # -- model kinds ---------------------------------------------------------------------------
@@ -168,21 +169,18 @@ def ensemble(scored_pair: DataFrame, rule: str) -> DataFrame:
     raise ValueError(f"unknown ensemble rule: {rule}")
 
 
-def side_by_side(first: PipelineModel, second: PipelineModel, df: DataFrame) -> DataFrame:
-    """Both models' scores on one row, columns suffixed 1 and 2, with no join.
+def side_by_side(fitted: list[PipelineModel], df: DataFrame) -> DataFrame:
+    """All models' predictions on one row, with columns suffixed 1, 2 and so on, and no join.
 
-    The second model runs on the first model's output, so every row is
-    scored by both in one pass.
+    Each model runs on the output of the one before, so every row is scored in one pass.
     """
-    a = models.score(first, df).select(
-        "vec_id", "label", "features",
-        F.col("prediction").alias("prediction1"), F.col("p_foreign").alias("p_foreign1"),
-    )
-    b = models.score(second, a)
-    return b.select(
-        "vec_id", "label", "prediction1", "p_foreign1",
-        F.col("prediction").alias("prediction2"), F.col("p_foreign").alias("p_foreign2"),
-    )
+    columns = ["vec_id", "label"]
+    for i, model in enumerate(fitted, 1):
+        scored = models.score(model, df)
+        added = [F.col(c).alias(f"{c}{i}") for c in ("prediction", "p_foreign")]
+        df = scored.select(*columns, "features", *added)
+        columns += [f"prediction{i}", f"p_foreign{i}"]
+    return df.select(columns)
 
 
 # -- all languages, and how many rows fitting needs ----------------------------------------------

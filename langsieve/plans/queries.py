@@ -9,6 +9,8 @@ back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,8 +18,8 @@ from pyspark.sql import types as T
 from langsieve.functions.keys import is_test, side
 from langsieve.functions.text import contains_any, normalize_code, tokens
 from langsieve.operators import features, labels, langid, metrics, models, sampling
-from langsieve.plans import corpus_jobs, label_quality, model_jobs, reports
-from langsieve.session import input_key, path_exists, run_dir, work_dir
+from langsieve.plans import corpus_jobs, label_quality, model_jobs, reports, snapshots
+from langsieve.session import input_key, input_state, path_exists, run_dir, work_dir
 from langsieve.sources import corpus_io, keyed_table
 from langsieve.sources.schemas import CORPUS_SCHEMA
 from langsieve.sources.tables import read_audits, read_corpus, read_doc_langs, read_samples, read_table, table_path, unique_docs
@@ -191,7 +193,7 @@ def vectors_write_json(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def vectors_read_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Validate every vector row; quarantine the unfit ones with a reason."""
-    checked = checked_vectors(read_vectors(spark, table_path(sf_dir, "tfidf_rows"))).persist()
+    checked = checked_vectors(read_vectors(spark, table_path(sf_dir, "tfidf_rows")))
     write_quarantine(checked, run_dir(spark, "vector_quarantine"))
     return checked.select("vec_id", n_entries(), "valid")
 
@@ -337,12 +339,10 @@ TARGET_ONLY_LETTERS = ("ı", "ş", "ç")
 
 
 def _two_opinions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    docs = labels.labelled_docs(read_corpus(spark, sf_dir), read_doc_langs(spark, sf_dir), "text", unlabelled=None)
-    return docs.where("has_label").select(
-        "doc_id",
-        labels.is_foreign("lang").alias("prediction1"),
-        F.when(contains_any("text", TARGET_ONLY_LETTERS), F.lit(0.0)).otherwise(F.lit(1.0)).alias("prediction2"),
-    )
+    by_letters = F.when(contains_any("text", TARGET_ONLY_LETTERS), F.lit(0.0)).otherwise(F.lit(1.0)).alias("prediction2")
+    opinions = read_corpus(spark, sf_dir).select("doc_id", by_letters)  # before the shuffle, so that no text enters it
+    docs = labels.labelled_docs(opinions, read_doc_langs(spark, sf_dir), "prediction2", unlabelled=None)
+    return docs.where("has_label").select("doc_id", labels.is_foreign("lang").alias("prediction1"), "prediction2")
 
 
 def ensemble_all(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -440,7 +440,7 @@ def score_side_by_side(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Weighted logistic (1) and weighted forest (2) scores on one row per test vector."""
     first = model_jobs.saved_model(spark, sf_dir, "logistic_weighted")
     second = model_jobs.saved_model(spark, sf_dir, "forest_weighted")
-    return model_jobs.side_by_side(first, second, _test_side(spark, sf_dir))
+    return model_jobs.side_by_side([first, second], _test_side(spark, sf_dir))
 
 
 def cluster_contingency(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -451,12 +451,8 @@ def cluster_contingency(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Confusion counts of logistic, forest, network and both ensembles on the same test rows."""
-    test = _test_side(spark, sf_dir)
-    pair = model_jobs.side_by_side(
-        model_jobs.saved_model(spark, sf_dir, "logistic_weighted"), model_jobs.saved_model(spark, sf_dir, "forest_weighted"), test
-    )
-    net = model_jobs.predictions(model_jobs.saved_model(spark, sf_dir, "mlp"), test).select("vec_id", F.col("prediction").alias("prediction3"))
-    wide = pair.join(net, "vec_id")
+    fitted = [model_jobs.saved_model(spark, sf_dir, kind) for kind in ("logistic_weighted", "forest_weighted", "mlp")]
+    wide = model_jobs.side_by_side(fitted, _test_side(spark, sf_dir))
     long = wide.select(
         "label",
         F.explode(
@@ -593,7 +589,7 @@ def evaluate_lr_rf_ensemble(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tuned logistic, tuned forest and their AND ensemble: confusion counts."""
     lr = model_jobs.tuned_model(spark, sf_dir, "logistic")
     rf = model_jobs.tuned_model(spark, sf_dir, "forest")
-    pair = model_jobs.side_by_side(lr, rf, _test_side(spark, sf_dir))
+    pair = model_jobs.side_by_side([lr, rf], _test_side(spark, sf_dir))
     long = pair.select(
         "label",
         F.explode(
@@ -668,9 +664,10 @@ def language_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def detect_corpus_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Label the corpus with detected languages and save it partitioned by split."""
+    """Label the corpus with detected languages and save it partitioned by split; a rerun resumes."""
+    state = input_state(spark, table_path(sf_dir, "corpus_docs"), table_path(sf_dir, "lang_samples"))
     return corpus_jobs.detect_corpus_languages(
-        read_corpus(spark, sf_dir), read_samples(spark, sf_dir), run_dir(spark, "detected_corpus")
+        read_corpus(spark, sf_dir), read_samples(spark, sf_dir), work_dir(spark, "detected_corpus", state)
     )
 
 
@@ -678,7 +675,7 @@ def detect_corpus_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def flag_model_path(spark: SparkSession, sf_dir: str) -> str:
-    return work_dir(spark, "models", input_key(sf_dir), "flag_foreign")
+    return model_jobs.model_path(spark, sf_dir, "flag_foreign", ("corpus_docs", "doc_langs"))
 
 
 def flag_foreign_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -697,6 +694,27 @@ def _flag_model(spark: SparkSession, sf_dir: str):
     return models.load(path)
 
 
+def refit_on_change(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Three runs of the flagging model: on the corpus, on the same rows reordered, and after re-crawls.
+
+    Shows which runs had to fit. Each run's test side is scored with the model then saved.
+    """
+    corpus, doc_langs, store = read_corpus(spark, sf_dir), read_doc_langs(spark, sf_dir), run_dir(spark, "refit_on_change")
+    runs = {
+        "first": corpus,
+        "again": corpus.repartition("doc_id").sortWithinPartitions(F.desc("doc_id")),
+        "recrawled": stream_upsert_corpus(spark, sf_dir),
+    }
+    out = []
+    for run, docs in runs.items():
+        rows = corpus_jobs.flag_training_rows(docs, doc_langs)
+        model, n_train, refitted = corpus_jobs.fit_if_changed(rows, f"{store}/model")
+        scores = corpus_jobs.score_documents(model, rows.where("test"), keep=["doc_id", "label"])
+        scores.write.parquet(f"{store}/scores/{run}")
+        out.append((run, n_train, refitted))
+    return spark.createDataFrame(out, "run string, n_train bigint, refitted boolean")
+
+
 def score_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every corpus document with the saved flagging model; write the flags."""
     model = _flag_model(spark, sf_dir)
@@ -715,6 +733,19 @@ def write_clean_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+FIRST_SNAPSHOT = dt.datetime(2022, 3, 1, tzinfo=dt.timezone.utc)
+SECOND_SNAPSHOT = dt.datetime(2022, 5, 1, tzinfo=dt.timezone.utc)
+
+
+def snapshot_diff(spark: SparkSession, sf_dir: str, t1: dt.datetime = FIRST_SNAPSHOT, t2: dt.datetime = SECOND_SNAPSHOT) -> DataFrame:
+    """Documents added to, removed from or changed in the clean corpus between two dates."""
+    tables = read_corpus(spark, sf_dir), read_table(spark, sf_dir, "incoming_docs"), read_doc_langs(spark, sf_dir)
+    paths = [run_dir(spark, "snapshots") for _ in range(2)]
+    for path, at in zip(paths, (t1, t2), strict=True):
+        snapshots.save(snapshots.clean_corpus_at(*tables, at), path)
+    return snapshots.diff(spark, *paths)
+
+
 LABEL_TABLE_SCHEMA = T.StructType(
     [
         T.StructField("doc_id", T.LongType()),
@@ -744,10 +775,11 @@ def mixed_language_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def refresh_corpus_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Languages of the corpus before and after the incoming re-crawls."""
-    messages, base = read_table(spark, sf_dir, "incoming_docs"), run_dir(spark, "doc_languages")
+    """Languages of the corpus before and after the incoming re-crawls; only new texts are detected."""
+    samples = input_state(spark, table_path(sf_dir, "lang_samples"))  # other samples, other languages
+    base = work_dir(spark, "doc_languages", input_key(sf_dir), samples)
     return corpus_jobs.refresh_languages(
-        read_corpus(spark, sf_dir), messages, read_samples(spark, sf_dir), f"{base}/log", f"{base}/compacted"
+        read_corpus(spark, sf_dir), read_table(spark, sf_dir, "incoming_docs"), read_samples(spark, sf_dir), f"{base}/texts", f"{base}/docs"
     )
 
 

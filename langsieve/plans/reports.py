@@ -207,7 +207,8 @@ def approx_distinct_tokens(corpus: DataFrame, doc_langs: DataFrame, rsd: float =
 
 def doc_length_quantiles(corpus: DataFrame, doc_langs: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per language: documents and approximate 0.5/0.9/0.99 quantiles of token counts."""
-    docs = _doc_tokens(corpus, doc_langs).select("lang", F.size("words").alias("n_tokens"))
+    lengths = corpus.select("doc_id", F.size(tokens("text")).alias("n_tokens"))  # before the shuffle, so that no text enters it
+    docs = labelled_docs(lengths, doc_langs, "n_tokens")
     q = F.percentile_approx("n_tokens", [0.5, 0.9, 0.99], accuracy)
     return (
         docs.groupBy("lang")

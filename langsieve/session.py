@@ -124,6 +124,23 @@ def input_key(path: str) -> str:
     return hashlib.sha1(address.encode("utf-8")).hexdigest()[:12]
 
 
+def input_state(spark: SparkSession, *paths: str) -> str:
+    """Short digest of the files under ``paths``: their addresses, sizes and times of change.
+
+    Work saved under this key is found again while the input stays as it is, and
+    never after it has changed. File contents are not read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    entry = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return hashlib.sha1(str(files.agg(F.count(F.lit(1)), F.sum(entry)).first()).encode("utf-8")).hexdigest()[:12]
+
+
+def mark_done(spark: SparkSession, path: str) -> None:
+    """Leave an empty file at ``path``, which tells a later run that a step is complete."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True).close()
+
+
 # Rows per task for iterative model fitting. Each solver iteration merges one
 # dense gradient (or statistics array) per task, 2 MB at 262,144 features, so
 # tasks should carry enough rows to outweigh that.
