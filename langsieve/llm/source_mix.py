@@ -80,6 +80,7 @@ def mix_sources(docs: DataFrame, seed: int = 0, **settings) -> DataFrame:
         docs["source"].alias("source"),
         word_count(docs["text"]).alias("size"),
         docs["doc_id"].alias("doc_id"),
+        F.xxhash64(docs["text"]).alias("text_hash"),
     )
     return _sampled(rows, seed, settings)
 
@@ -87,14 +88,15 @@ def mix_sources(docs: DataFrame, seed: int = 0, **settings) -> DataFrame:
 def mixed_sizes(docs: DataFrame, seed: int = 0, **settings) -> DataFrame:
     """:func:`mix_sources` for callers who need only doc_id: no text moves."""
     rows = docs.select(
-        F.struct("doc_id").alias("doc"), "source", word_count(F.col("text")).alias("size"), "doc_id"
+        F.struct("doc_id").alias("doc"), "source", word_count(F.col("text")).alias("size"), "doc_id", F.xxhash64("text").alias("text_hash")
     )
     return _sampled(rows, seed, settings)
 
 
 def _sampled(rows: DataFrame, seed: int, settings: dict) -> DataFrame:
     band = F.floor(8 * F.log2(F.col("size") + 1)).cast("int")
-    salt = F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")
+    # Texts tell rows apart whose ids are null or repeated: they spread over the slices, always in the same order.
+    salt = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(SALTS)).cast("int")
     source_key = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))  # null is a source of its own
     rows = rows.withColumns({"source_key": source_key, "band": band, "salt": salt})
     slice_key = ["source_key", "band", "salt"]
@@ -108,7 +110,7 @@ def _sampled(rows: DataFrame, seed: int, settings: dict) -> DataFrame:
         targets.select("source_key", "source_size", "target"), "source_key"
     )
 
-    in_slice = Window.partitionBy(*slice_key).orderBy("size", "doc_id")
+    in_slice = Window.partitionBy(*slice_key).orderBy("size", "doc_id", "text_hash")
     ranked = rows.withColumn("rank", F.row_number().over(in_slice)).join(
         slices.select(*slice_key, "first", "source_size", "target"), slice_key
     )

@@ -189,6 +189,15 @@ def test_mix_follows_targets(docs, no_docs):
     assert source_mix.mix_sources(no_docs).count() == 0
 
 
+def test_mix_of_repeated_ids_does_not_depend_on_layout(spark):
+    rows = [(None if i % 3 else 7, "ab"[i % 2], f"text number {i}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    layouts = docs, docs.repartition(5), docs.orderBy(F.desc("text"))
+    taken = [sorted((r.doc.text, r.copies) for r in source_mix.mix_sources(d).collect()) for d in layouts]
+    assert len(taken[0]) == 300 and taken[0] == taken[1] == taken[2]
+    assert len({copies for _, copies in taken[0]}) == 2  # so that a choice between rows was made
+
+
 def test_excess_targets_are_reshared(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 500), ("c", 500), (None, 0)], "source string, size long")
     targets = {r.source: r.target for r in source_mix.source_targets(sizes).collect()}
