@@ -17,14 +17,14 @@ from pyspark.sql import types as T
 
 from langsieve.functions.keys import is_test, side
 from langsieve.functions.text import contains_any, normalize_code, tokens
-from langsieve.operators import features, labels, langid, metrics, models, sampling
+from langsieve.operators import features, labels, langid, metrics, models, sampling, vocabulary
 from langsieve.plans import corpus_jobs, label_quality, model_jobs, reports, snapshots
 from langsieve.session import input_key, input_state, path_exists, run_dir, work_dir
 from langsieve.sources import corpus_io, keyed_table
 from langsieve.sources.schemas import CORPUS_SCHEMA
 from langsieve.sources.tables import read_audits, read_corpus, read_doc_langs, read_samples, read_table, table_path, unique_docs
 from langsieve.sources.vectors import checked_vectors, n_entries, read_vectors, write_quarantine
-from langsieve.streaming import incoming
+from langsieve.streaming import crawl_bursts, incoming, label_join
 
 # -- corpus and label reports ----------------------------------------------------------------
 
@@ -62,6 +62,19 @@ def foreign_share_by_shard(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def foreign_share_shifts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per host, the day on which its share of foreign documents changed most, and whether it did."""
+    return reports.foreign_share_shifts(read_corpus(spark, sf_dir), read_doc_langs(spark, sf_dir))
+
+
+def vocabulary_sketches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Vocabulary shared by each pair of languages, estimated from stored summaries per host and language."""
+    docs = labels.labelled_docs(read_corpus(spark, sf_dir), read_doc_langs(spark, sf_dir), "host", "text")
+    path = run_dir(spark, "vocabulary")
+    vocabulary.summarise(docs.withColumn("host", F.lower("host"))).write.parquet(path)
+    return vocabulary.language_overlap(spark.read.schema("host string, lang string, sketch binary").parquet(path))
+
+
 def detector_profile_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Detector's current label against the profile-detected language, counted per document."""
     corpus = read_corpus(spark, sf_dir)
@@ -796,6 +809,11 @@ def estimate_foreign_share(spark: SparkSession, sf_dir: str) -> DataFrame:
     return label_quality.estimate_foreign_share(read_corpus(spark, sf_dir), read_doc_langs(spark, sf_dir), read_audits(spark, sf_dir))
 
 
+def review_queue(spark: SparkSession, sf_dir: str, budget: int = label_quality.REVIEW_BUDGET) -> DataFrame:
+    """Documents that people should review next to learn most about the foreign share."""
+    return label_quality.review_queue(read_corpus(spark, sf_dir), read_doc_langs(spark, sf_dir), read_audits(spark, sf_dir), budget)
+
+
 def find_label_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Detector labels that a model fitted on other documents contradicts."""
     return label_quality.find_label_errors(read_corpus(spark, sf_dir), read_doc_langs(spark, sf_dir))
@@ -875,3 +893,15 @@ def score_incoming_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = _flag_model(spark, sf_dir)
     sink, ckpt = _stream_dirs(spark, sf_dir, "score")
     return incoming.score_incoming(spark, _incoming_path(sf_dir), model, sink, ckpt)
+
+
+def crawl_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bursts of crawling per host, with their pages and foreign pages."""
+    sink, ckpt = _stream_dirs(spark, sf_dir, "bursts")
+    return crawl_bursts.crawl_bursts(spark, _incoming_path(sf_dir), read_samples(spark, sf_dir), sink, sink + "_clock", ckpt)
+
+
+def stream_label_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each crawled page with the first detector label its document got in the 30 days after."""
+    folder = work_dir(spark, "streams", input_key(sf_dir), "label-join")
+    return label_join.join_labels(spark, _incoming_path(sf_dir), table_path(sf_dir, "doc_langs") + "*", folder)

@@ -19,6 +19,7 @@ from langsieve.operators.labels import current_labels, labelled_docs
 
 TOP_TOKENS = 20
 TOPK_SALTS = 64
+SHIFT_LEVEL = 1.63  # 1% level of the Kolmogorov distribution
 
 
 def language_distribution(corpus: DataFrame, doc_langs: DataFrame) -> DataFrame:
@@ -251,3 +252,43 @@ def audit_sample_coverage(corpus: DataFrame, doc_langs: DataFrame, audits: DataF
 def corpus_count(corpus: DataFrame) -> DataFrame:
     """Stored rows and distinct documents in one aggregate."""
     return corpus.agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("doc_id").alias("n_docs"))
+
+
+def foreign_share_shifts(corpus: DataFrame, doc_langs: DataFrame, target: str = TARGET_LANG) -> DataFrame:
+    """Per host, the crawl day on which its share of foreign documents changed most.
+
+    A cumulative-sum test over the host's days: for each day, how far the foreign
+    documents before it are from what the host's overall share would give. ``shifted``
+    marks hosts for which chance explains that in fewer than 1% of cases. Documents
+    without host, crawl time or label are left out, as are hosts with one day or one class.
+    """
+    docs = labelled_docs(corpus, doc_langs, "host", "crawl_ts").where("has_label and host is not null and crawl_ts is not null")
+    day = F.to_date(F.to_utc_timestamp("crawl_ts", F.current_timezone()))
+    days = docs.groupBy(F.lower("host").alias("host"), day.alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("lang") != target).alias("f")
+    )
+    host = Window.partitionBy("host")
+    before = host.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    sums = days.select(
+        "host",
+        "day",
+        *[F.sum(c).over(host).cast("decimal(18,0)").alias(c) for c in ("n", "f")],
+        F.sum("n").over(before).cast("decimal(18,0)").alias("m"),
+        F.sum("f").over(before).cast("decimal(18,0)").alias("g"),
+    ).where("m is not null and f > 0 and f < n")
+    distance = F.abs(F.col("n") * F.col("g") - F.col("f") * F.col("m"))
+    largest = F.min(F.struct((-distance).alias("d"), "day", "n", "f", "m", "g")).alias("s")
+    n, f, m, g, d = (F.col(f"s.{c}").cast("double") for c in "nfmgd")
+    return (
+        sums.groupBy("host")
+        .agg(largest)
+        .select(
+            "host",
+            n.cast("long").alias("n_docs"),
+            F.col("s.day").alias("shift_day"),
+            (g / m).alias("share_before"),
+            ((f - g) / (n - m)).alias("share_after"),
+            (-d / F.sqrt(n * f * (n - f))).alias("statistic"),
+        )
+        .withColumn("shifted", F.col("statistic") > SHIFT_LEVEL)
+    )

@@ -50,7 +50,8 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     deliveries of a message meet in one group, so the earliest is chosen
     exactly whatever their order inside the batch. The state function is
     defined here so that it ships to executors by value, without the package
-    having to be installed there.
+    having to be installed there. ``stream`` needs msg_id and arrival_ts; it
+    may leave out any other column.
     """
 
     def first_delivery(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -63,14 +64,15 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
 
     return stream.groupBy("msg_id").applyInPandasWithState(
         first_delivery,
-        outputStructType=INCOMING_SCHEMA,
+        outputStructType=stream.schema,
         stateStructType="seen boolean",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
 
 
-def _run(writer, checkpoint: str, timeout_s: float | None = None):
+def run_available(writer, checkpoint: str, timeout_s: float | None = None):
+    """Process everything that has arrived since the checkpoint, then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination(timeout_s)
     if query.exception() is not None:
@@ -81,7 +83,7 @@ def _run(writer, checkpoint: str, timeout_s: float | None = None):
 def dedup_incoming(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None, pattern: str | None = None) -> DataFrame:
     """Write the first delivery of every message to a Parquet sink; returns the sink."""
     out = first_deliveries(read_incoming(spark, source, files_per_batch, pattern))
-    _run(out.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint)
+    run_available(out.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint)
     return spark.read.schema(INCOMING_SCHEMA).parquet(sink)
 
 
@@ -109,7 +111,7 @@ def detect_incoming(spark: SparkSession, source: str, samples: DataFrame, sink:
         keyed_table.merge_batch(labelled.select("msg_id", "doc_id", "host", "lang"), sink, str(epoch))
 
     deliveries = first_deliveries(read_incoming(spark, source, files_per_batch, pattern))
-    _run(deliveries.writeStream.foreachBatch(per_batch), checkpoint)
+    run_available(deliveries.writeStream.foreachBatch(per_batch), checkpoint)
     return keyed_table.read_log(spark, sink, LANG_SCHEMA).drop("batch")
 
 
@@ -162,7 +164,7 @@ def foreign_rate_windows(
             batch.unpersist()
 
     deliveries = first_deliveries(read_incoming(spark, source, files_per_batch, pattern))
-    _run(deliveries.writeStream.foreachBatch(per_batch), checkpoint)
+    run_available(deliveries.writeStream.foreachBatch(per_batch), checkpoint)
     print(f"late or undated messages dropped: {keyed_table.read_log(spark, late_sink, LATE_SCHEMA).count()}")
     return window_counts(spark, sink)
 
@@ -234,7 +236,7 @@ def upsert_corpus(spark: SparkSession, source: str, table: str, checkpoint: str,
             f"epoch-{epoch}",
         )
 
-    _run(read_incoming(spark, source, files_per_batch, pattern).writeStream.foreachBatch(per_batch), checkpoint)
+    run_available(read_incoming(spark, source, files_per_batch, pattern).writeStream.foreachBatch(per_batch), checkpoint)
     return current_corpus(spark, table)
 
 
@@ -263,5 +265,5 @@ def score_incoming(spark: SparkSession, source: str, model: PipelineModel, sink:
     """
     deliveries = first_deliveries(read_incoming(spark, source, files_per_batch, pattern))
     scored = models.score(model, deliveries).select(*[f.name for f in SCORE_SCHEMA.fields])
-    _run(scored.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint)
+    run_available(scored.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint)
     return spark.read.schema(SCORE_SCHEMA).parquet(sink)
