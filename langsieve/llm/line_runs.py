@@ -5,7 +5,8 @@ documents it was found in. A new batch is merged against the runs: keys that
 they already show to be repeated are left out by an anti-join, and the rest
 becomes a run of its own. When a level has collected ``fan_in`` runs, they are
 compacted into one run of the next level, so a key is rewritten only a
-logarithmic number of times while the store keeps growing.
+logarithmic number of times while the store keeps growing. A saved store can be
+opened by a later job, which then counts only the new documents.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from functools import reduce
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from langsieve.operators.joins import split_hot_join
@@ -25,6 +26,8 @@ from langsieve.session import written
 MIN_DOCS = 10
 FAN_IN = 4
 BATCHES = 4
+SETTINGS_SCHEMA = "min_docs int, fan_in int"
+RUN_SCHEMA = "key binary, n_docs long, level int, run int"
 
 
 def line_key(line: bytes) -> bytes:
@@ -75,6 +78,28 @@ class LineRuns:
             counts = counts.join(run.where(F.col("n_docs") >= self.min_docs), "key", "left_anti")
         self._store(counts, 0)
 
+    def save(self, path: str) -> None:
+        """Write the runs (at least one) and their settings to ``path``, which must not exist yet."""
+        for level, runs in enumerate(self.levels):
+            for number, run in enumerate(runs):
+                run.sortWithinPartitions("key").write.parquet(f"{path}/runs/level={level}/run={number}")
+        spark = self.runs()[0].sparkSession
+        spark.createDataFrame([(self.min_docs, self.fan_in)], SETTINGS_SCHEMA).write.parquet(f"{path}/settings")
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> LineRuns:
+        """The store saved at ``path``, ready for more batches; the saved files stay as they are.
+
+        It keeps its ``min_docs``: keys found in that many documents are no longer counted,
+        so a higher limit could not be judged.
+        """
+        store = cls(*spark.read.schema(SETTINGS_SCHEMA).parquet(f"{path}/settings").first())
+        saved = spark.read.schema(RUN_SCHEMA).parquet(f"{path}/runs")
+        for level, number in sorted(saved.select("level", "run").distinct().collect()):
+            store.levels += [[] for _ in range(level + 1 - len(store.levels))]
+            store.levels[level].append(saved.where((F.col("level") == level) & (F.col("run") == number)).select("key", "n_docs"))
+        return store
+
     def _store(self, counts: DataFrame, level: int) -> None:
         if len(self.levels) == level:
             self.levels.append([])

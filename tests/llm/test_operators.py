@@ -110,6 +110,21 @@ def test_line_runs_compact_without_losing_counts(spark):
     assert len(store.runs()) == 2
 
 
+def test_saved_line_runs_take_new_documents(spark, tmp_path):
+    batches = [spark.createDataFrame([(b"every",), (b"pair%d" % (i // 2),), (b"once%d" % i,)], "key binary") for i in range(6)]
+    whole = line_runs.LineRuns(min_docs=2, fan_in=2)
+    resumed = line_runs.LineRuns(min_docs=2, fan_in=2)
+    for i, batch in enumerate(batches):
+        whole.add(batch)
+        resumed.add(batch)
+        if i in (0, 2):
+            resumed.save(f"{tmp_path}/after{i}")
+            resumed = line_runs.LineRuns.open(spark, f"{tmp_path}/after{i}")
+    found = {bytes(r.key) for r in resumed.repeated().collect()}
+    assert found == {bytes(r.key) for r in whole.repeated().collect()} == {b"every", b"pair0", b"pair1", b"pair2"}
+    assert [len(level) for level in resumed.levels] == [len(level) for level in whole.levels]
+
+
 def brute_fingerprint(text):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     if not words:
