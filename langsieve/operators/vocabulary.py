@@ -7,7 +7,7 @@ documents are merged into stored ones without reading old texts again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from langsieve.functions.text import non_empty_tokens, tokens
@@ -16,10 +16,14 @@ from langsieve.functions.text import non_empty_tokens, tokens
 LOG_SIZE = 13
 
 
+def token_hashes(text) -> Column:
+    """The hash of each distinct token; far smaller than the text, so take it before a shuffle."""
+    return F.array_distinct(F.transform(non_empty_tokens(tokens(text)), lambda t: F.xxhash64(t)))
+
+
 def summarise(docs: DataFrame) -> DataFrame:
-    """(host, lang, sketch) from ``docs`` (host, lang, text); repeated texts change nothing."""
-    hashes = F.array_distinct(F.transform(non_empty_tokens(tokens("text")), lambda t: F.xxhash64(t)))
-    words = docs.select("host", "lang", F.explode(hashes).alias("token"))
+    """(host, lang, sketch) from ``docs`` (host, lang, hashes); repeated texts change nothing."""
+    words = docs.select("host", "lang", F.explode("hashes").alias("token"))
     return words.groupBy("host", "lang").agg(F.theta_sketch_agg("token", LOG_SIZE).alias("sketch"))
 
 

@@ -69,9 +69,9 @@ def foreign_share_shifts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def vocabulary_sketches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Vocabulary shared by each pair of languages, estimated from stored summaries per host and language."""
-    docs = labels.labelled_docs(read_corpus(spark, sf_dir), read_doc_langs(spark, sf_dir), "host", "text")
+    corpus = read_corpus(spark, sf_dir).select("doc_id", F.lower("host").alias("host"), vocabulary.token_hashes("text").alias("hashes"))
     path = run_dir(spark, "vocabulary")
-    vocabulary.summarise(docs.withColumn("host", F.lower("host"))).write.parquet(path)
+    vocabulary.summarise(labels.labelled_docs(corpus, read_doc_langs(spark, sf_dir), "host", "hashes")).write.parquet(path)
     return vocabulary.language_overlap(spark.read.schema("host string, lang string, sketch binary").parquet(path))
 
 

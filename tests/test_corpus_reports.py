@@ -44,7 +44,7 @@ def test_overlap_stays_within_its_error_after_merging(spark):
     def docs(lang, first, last):
         words = spark.range(first, last, numPartitions=4).select((F.col("id") % 50).alias("d"), F.concat(F.lit("w"), "id").alias("w"))
         texts = words.groupBy("d").agg(F.array_join(F.collect_list("w"), " ").alias("text"))
-        return texts.select(F.concat(F.lit("host"), F.col("d") % 7).alias("host"), F.lit(lang).alias("lang"), "text")
+        return texts.select(F.concat(F.lit("host"), F.col("d") % 7).alias("host"), F.lit(lang).alias("lang"), vocabulary.token_hashes("text").alias("hashes"))
 
     a, b, c = docs("a", 0, 60_000), docs("b", 25_714, 85_714), docs("c", 80_000, 140_000)
     stored = vocabulary.summarise(a.unionByName(b.where("d < 20")))
@@ -57,6 +57,20 @@ def test_overlap_stays_within_its_error_after_merging(spark):
     assert found == {pair: pytest.approx(value, abs=0.05) for pair, value in exact.items()}
 
 
+def test_stored_summaries_give_the_exact_overlap_of_small_vocabularies(spark, sf0001):
+    from langsieve.operators.labels import labelled_docs
+    from langsieve.plans import queries
+    from langsieve.sources.tables import read_corpus, read_doc_langs
+
+    docs = labelled_docs(read_corpus(spark, sf0001), read_doc_langs(spark, sf0001), "text")
+    words = {}
+    for row in docs.select("lang", F.explode(vocabulary.token_hashes("text")).alias("token")).distinct().collect():
+        words.setdefault(row.lang, set()).add(row.token)
+    exact = {(a, b): len(words[a] & words[b]) / len(words[a] | words[b]) for a, b in itertools.combinations(sorted(words), 2)}
+    found = {(r.lang_a, r.lang_b): r.overlap for r in queries.vocabulary_sketches(spark, sf0001).collect()}
+    assert found == {pair: pytest.approx(value, abs=0.05) for pair, value in exact.items()}
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_no_other_allocation_of_reviews_is_better(spark, seed):
     rng = random.Random(seed)
