@@ -1,4 +1,4 @@
-"""Share shifts, vocabulary summaries and the review queue on small built tables."""
+"""Share shifts, vocabulary summaries, the review queue and mixed documents on small built tables."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from langsieve.operators import vocabulary
+from langsieve.plans import corpus_jobs
 from langsieve.plans.label_quality import review_queue
 from langsieve.plans.reports import foreign_share_shifts
 
@@ -100,3 +101,24 @@ def test_no_other_allocation_of_reviews_is_better(spark, seed):
     assert given["de"] >= given["fr"]
     everything = review_queue(*tables(spark, docs), spark.createDataFrame(audits, AUDITS))
     assert everything.count() == sum(left.values())
+
+
+def test_mixed_documents_have_passages_in_and_outside_the_target_language(spark):
+    # made-up sample and page text
+    tr, en, de = "bu çok güzel bir gün ve deneme cümlesi", "this is an english sentence about the fine weather", "das ist ein schöner deutscher satz über wetter"
+    samples = spark.createDataFrame([(1, "tr", tr), (2, "en", en), (3, "de", de)], "sample_id long, lang string, text string")
+    texts = {
+        1: f"{tr}\n{en}",
+        2: f"{en}\n{tr}\n{en}\n{de}\nthe short one\n12345 67890 12345 67890 12345",  # the last two lines do not count
+        3: f"{tr}\n{tr}\nshort english",
+        4: f"{en}\n{de}",
+        5: None,
+        6: f"{tr} {en}",
+    }
+    rows = [(i, "h", DAY_0, text) for i, text in texts.items()]
+    found = corpus_jobs.mixed_language_documents(spark.createDataFrame(rows + rows[:2], CORPUS), samples).collect()
+    n_tr, n_en, n_de = (sum(c.isalpha() for c in text) for text in (tr, en, de))
+    assert sorted(map(tuple, found)) == [
+        (1, 2, 1, ["en"], pytest.approx(n_en / (n_tr + n_en))),
+        (2, 4, 3, ["de", "en"], pytest.approx((2 * n_en + n_de) / (n_tr + 2 * n_en + n_de))),
+    ]
