@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
 from langsieve import FEATURE_WIDTH
-from langsieve.functions.keys import uniform
-from langsieve.operators import selection
-from langsieve.session import ROWS_PER_DENSE_FIT_TASK, ROWS_PER_FIT_TASK, ROWS_PER_TEXT_TASK, fit_partitions
+from langsieve.operators import network, selection
+from langsieve.session import ROWS_PER_FIT_TASK, ROWS_PER_TEXT_TASK, fit_partitions
 
 # Settings of the weighted (saved) model variants, and the library defaults
 # used by the unweighted variants.
@@ -34,9 +33,6 @@ FOREST_DEFAULT = {"numTrees": 20, "maxDepth": 5, "maxBins": 32, "subsamplingRate
 MLP_SETTINGS = {"hidden": 4, "maxIter": 500, "blockSize": 128, "seed": 1234, "tol": 1e-6, "solver": "l-bfgs"}
 KMEANS_SETTINGS = {"k": 2, "initMode": "random", "initSteps": 2, "maxIter": 20, "tol": 1e-4, "seed": 0, "distanceMeasure": "euclidean"}
 MLP_SAVED_RUN_ITERATIONS = 10  # iterations of the short network run used for save/load round trips
-# Labelled rows the network is fitted on, at most. It makes every row dense (2 MB at full
-# width), and a small network stops improving long before; every row is scored.
-MAX_NETWORK_ROWS = 20_000
 FOREST_SEED = 7
 LOGISTIC_FOREIGN_EXTRA = 4.0  # foreign rows weigh 5
 FOREST_FOREIGN_EXTRA = 9.0  # foreign rows weigh 10
@@ -87,12 +83,6 @@ def spread(rows: DataFrame, n_tasks: int) -> DataFrame:
     return rows.repartition(n_tasks, *ids).sortWithinPartitions(*ids) if ids else rows.repartition(n_tasks)
 
 
-def network_rows(train: DataFrame, max_rows: int = MAX_NETWORK_ROWS, id_col: str = "vec_id") -> DataFrame:
-    """At most about ``max_rows`` training rows for the network, chosen by a keyed hash of the id."""
-    n_rows = train.count()
-    return train if n_rows <= max_rows else train.where(uniform(id_col, "network") < max_rows / n_rows)
-
-
 @contextlib.contextmanager
 def training_set(df: DataFrame, columns: list[str], rows_per_task: int = ROWS_PER_FIT_TASK):
     """The training rows spread over sized partitions and cached for iterative fits.
@@ -117,19 +107,15 @@ def forest_pipeline(train: DataFrame, settings: dict, weighted: bool) -> Pipelin
     return Pipeline(stages=[merger, forest(settings, weighted=weighted, features=merger.getOutputCol())])
 
 
-def fit(estimator, df: DataFrame, rows_per_task: int | None = None) -> PipelineModel:
-    """Fit one estimator (or pipeline) on cached, spread-out training rows.
-
-    Learners that densify rows get small tasks unless told otherwise.
-    """
+def fit(estimator, df: DataFrame, rows_per_task: int = ROWS_PER_FIT_TASK) -> PipelineModel:
+    """Fit one estimator (or pipeline) on cached, spread-out training rows."""
     cols = [c for c in ("vec_id", "doc_id", "label", "weight", "features", "text") if c in df.columns]
     stages_in = estimator.getStages() if isinstance(estimator, Pipeline) else [estimator]
-    if rows_per_task is None:
-        dense = any(isinstance(s, MultilayerPerceptronClassifier) for s in stages_in)
-        rows_per_task = ROWS_PER_DENSE_FIT_TASK if dense else ROWS_PER_FIT_TASK
     if any(isinstance(s, Tokenizer) for s in stages_in[:-1]):
         return _fit_from_text(stages_in, df.select(*cols), rows_per_task)
     with training_set(df, cols, rows_per_task) as train:
+        if isinstance(estimator, MultilayerPerceptronClassifier):
+            return PipelineModel(stages=[network.fit_network(estimator, train)])
         return Pipeline(stages=stages_in).fit(train)
 
 

@@ -54,7 +54,7 @@ def fit_kind(kind: str, train: DataFrame, mlp_iterations: int = models.MLP_SETTI
         weighted = labels.class_weights(train, models.FOREST_FOREIGN_EXTRA)
         return models.fit(models.forest_pipeline(train, models.FOREST_SAVED, weighted=True), weighted)
     if kind == "mlp":
-        return models.fit(models.mlp(max_iter=mlp_iterations), models.network_rows(train))
+        return models.fit(models.mlp(max_iter=mlp_iterations), train)
     if kind == "kmeans":
         return models.fit(models.kmeans(), train)
     if kind == "kmeans_balanced":
@@ -216,9 +216,8 @@ def learning_curve(train: DataFrame, test: DataFrame, kinds: tuple[str, ...] = (
     rows = []
     for share in CURVE_SHARES:
         part = train.where(slot("vec_id", "curve") < 100 * share)
+        n_train, classes = part.agg(F.count(F.lit(1)), F.count_distinct("label")).first()
         for kind in kinds:
-            fitted = models.network_rows(part) if kind == "mlp" else part
-            n_train, classes = fitted.agg(F.count(F.lit(1)), F.count_distinct("label")).first()
             auc = metrics.balanced_accuracy_value(models.score(fit_kind(kind, part), test)) if classes == 2 else None
             rows.append((kind, share, n_train, auc))
     return train.sparkSession.createDataFrame(rows, "model string, share_pct int, n_train bigint, auc double")
