@@ -40,6 +40,8 @@ BACKOFF = 0.4
 PASSES = 2
 BLOCK_BYTES = 4_000_000
 PART_GRAMS = 1_000_000
+# A block's row takes some megabytes, and readers hold all rows of a file at once.
+BLOCKS_PER_FILE = 8
 WORD = re.compile(r"[^ \t-\r]+")
 
 
@@ -183,7 +185,7 @@ def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
     other. Null and empty texts have a null score, as has a document without others to
     compare it with. Other columns are ignored.
     """
-    blocks = written(hashed_blocks(docs), "word-blocks", compression="zstd")
+    blocks = written(hashed_blocks(docs), "word-blocks", compression="zstd", rows_per_file=BLOCKS_PER_FILE)
     n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
     bits = max(1, (n_words * order // PART_GRAMS).bit_length())
     elsewhere = [

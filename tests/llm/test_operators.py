@@ -381,3 +381,14 @@ def test_plan_uses_few_sequences():
     plan = packing.pack_histogram(histogram, 1024)
     assert (sum(filling * times for filling, times in plan) == histogram).all()
     assert sum(times for _, times in plan) <= 1.01 * (histogram * np.arange(1025)).sum() / 1024
+
+
+def test_few_word_blocks_lie_in_one_file(spark, monkeypatch):
+    """Readers and writers hold a file's rows together, and each block takes megabytes."""
+    tables, written = {}, ngram_score.written
+    monkeypatch.setattr(ngram_score, "BLOCK_BYTES", 100)
+    monkeypatch.setattr(ngram_score, "written", lambda df, name, **kw: tables.setdefault(name, written(df, name, **kw)))
+    docs = spark.range(0, 300, 1, 1).selectExpr("id AS doc_id", "repeat(concat('word', id, ' '), 10) AS text")
+    assert ngram_score.score_documents(docs, passes=1).count() == 300
+    per_file = [r["count"] for r in tables["word-blocks"].groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) > 100 and max(per_file) <= 8
