@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
@@ -196,9 +196,10 @@ def fit_languages(train: DataFrame) -> PipelineModel:
     settings = models.LOGISTIC_SAVED | {"fitIntercept": True}
     del settings["threshold"]
     learner = LogisticRegression(labelCol="class", predictionCol="class_prediction", weightCol="weight", family="multinomial", **settings)
-    with models.training_set(rows, ["vec_id", "class", "weight", "features"]) as cached:
-        fitted = learner.fit(cached)
-    return PipelineModel(stages=[fitted, IndexToString(inputCol="class_prediction", outputCol="named", labels=indexer.labels)])
+    with models.training_set(rows, ["vec_id", "class", "weight", "features"], logistic=True) as cached:
+        selector, learner = models.varying_features(learner, cached)
+        fitted = Pipeline(stages=[*selector, learner]).fit(cached)
+    return PipelineModel(stages=[*fitted.stages, IndexToString(inputCol="class_prediction", outputCol="named", labels=indexer.labels)])
 
 
 def score_languages(model: PipelineModel, rows: DataFrame) -> DataFrame:

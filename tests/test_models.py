@@ -12,6 +12,7 @@ from pyspark.ml.linalg import SparseVector
 from langsieve import FEATURE_WIDTH
 from langsieve.operators import labels, models, sampling
 from langsieve.plans import model_jobs
+from langsieve.session import solver_partitions
 
 
 def separable(spark, n=120):
@@ -80,3 +81,17 @@ def test_settings_rows_report_saved_values(spark):
     df = labels.class_weights(separable(spark), 4.0)
     rows = {p: v for _, p, v in models.settings_rows("logistic", models.fit(models.logistic(), df))}
     assert float(rows["regParam"]) == 0.001 and rows["fitIntercept"] == "false" and int(rows["maxIter"]) == 100
+
+
+def test_logistic_regression_leaves_out_features_that_do_not_vary(spark):
+    df = labels.class_weights(separable(spark), 4.0)
+    model = model_jobs.fit_kind("logistic_weighted", df)
+    assert model.stages[-1].numFeatures < 20
+    full = models.logistic().fit(df)
+    expected = {r.vec_id: r.probability[1] for r in full.transform(df).collect()}
+    found = {r.vec_id: r.p_foreign for r in models.score(model, df).collect()}
+    assert found == pytest.approx(expected, abs=1e-6)
+
+
+def test_gradients_to_merge_grow_slower_than_the_rows():
+    assert [solver_partitions(n) for n in (0, 50_000, 5_000_000)] == [1, 1, 10]
