@@ -19,7 +19,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +31,7 @@ from langsieve.session import written
 CAPACITY = 2048
 END_OF_TEXT = 1
 ROWS_PER_SLICE = 50_000
-ROWS_AT_ONCE = 500
+ROWS_AT_ONCE = 1_000
 ID_BYTES = 4
 
 
@@ -42,12 +41,17 @@ class WordEncoder:
     Its tokens never span white space, so words can be encoded apart. Texts of Latin
     letters are also lower-cased and parted at the signs around words, as the
     tokenizer does; other texts are cut at white space only.
+
+    Latin texts are parted by the kinds of their UTF-8 bytes, many texts at once. All
+    their characters beyond ASCII are letters, so such bytes are, too.
     """
 
     LATIN = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
-    SIGNS = r"!-/:-@\[-`{-~"
-    UNUSUAL = re.compile(f"[^\\t-\\r -~{LATIN}]|<\\|")
-    PARTS = re.compile(f"'?[{LATIN}]+|[0-9]+|[{SIGNS}]+")
+    UNUSUAL = re.compile(f"[^\\t-\\r -~{LATIN}]")
+    SPACE, LETTER, DIGIT, SIGN = range(4)
+    KINDS = np.array([3 if 32 < b < 127 else 0 for b in range(256)], np.uint8)
+    KINDS[[*b"abcdefghijklmnopqrstuvwxyz", *range(128, 256)]] = LETTER
+    KINDS[[*b"0123456789"]] = DIGIT
     LETTERS = re.compile(f"[{LATIN}]+")
     WORDS = re.compile(r"[^ \t-\r]+")
     KEPT, TOGETHER = 400_000, 200
@@ -75,13 +79,45 @@ class WordEncoder:
         for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Every text's ids as little-endian unsigned 32-bit numbers."""
-        words = [self.WORDS.findall(t) if self.UNUSUAL.search(t) else self.PARTS.findall(t.lower()) for t in texts]
+    def ids_of(self, words: list[str]) -> list[bytes]:
+        """The ids of every word, learning those not met before."""
         if len(self.known) > self.KEPT:
             self.known.clear()
-        self.learn([*set(chain.from_iterable(words)).difference(self.known)])
-        return [b"".join(map(self.known.__getitem__, text)) for text in words]
+        self.learn([*{w for w in words if w not in self.known}])
+        return [*map(self.known.__getitem__, words)]
+
+    def parts(self, texts: list[str]) -> tuple[pa.StringArray, np.ndarray]:
+        """The words, numbers and runs of signs of Latin texts, and how many each text has.
+
+        An apostrophe belongs to the letters after it, unless it follows another sign.
+        """
+        data = np.frombuffer("\0".join([*texts, ""]).lower().encode(), np.uint8)  # these texts hold no zero
+        kinds = np.append(self.KINDS[data], np.uint8(self.SPACE))
+        marks = np.flatnonzero(data == ord("'"))
+        marks = marks[(kinds[marks - 1] != self.SIGN) & (kinds[marks + 1] == self.LETTER)]
+        kinds[marks] = self.LETTER
+        begins = np.diff(kinds, prepend=np.uint8(self.SPACE)) != 0
+        begins[marks] = True
+        held = kinds[:-1] != self.SPACE
+        starts = np.flatnonzero(begins[:-1] & held)
+        offsets = np.append(np.cumsum(held, dtype=np.int32)[starts] - 1, np.count_nonzero(held)).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[held]))
+        return words, np.diff(np.searchsorted(starts, np.flatnonzero(data == 0)), prepend=0)
+
+    def encode_latin(self, texts: list[str]) -> list[bytes]:
+        words, counts = self.parts(texts)
+        words = words.dictionary_encode()
+        ids = pa.array(self.ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary()).take(words.indices)
+        _, offsets, found = ids.buffers()
+        ends = np.frombuffer(offsets, np.int32)[np.cumsum(counts)].tolist() if len(ids) else [0] * len(texts)
+        found = found.to_pybytes() if found else b""
+        return [found[start:end] for start, end in zip([0, *ends], ends, strict=False)]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Every text's ids as little-endian unsigned 32-bit numbers."""
+        unusual = ["<|" in t or self.UNUSUAL.search(t) is not None for t in texts]
+        latin = iter(self.encode_latin([t for t, other in zip(texts, unusual, strict=True) if not other]))
+        return [b"".join(self.ids_of(self.WORDS.findall(t))) if other else next(latin) for t, other in zip(texts, unusual, strict=True)]
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_OF_TEXT) -> DataFrame:

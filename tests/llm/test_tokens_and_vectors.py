@@ -135,6 +135,17 @@ def test_unpadded_packing(texts, capacity):
     assert max(short.values()) <= 1
 
 
+def test_words_apart_have_the_ids_of_whole_texts():
+    """Random signs and letters, also letters whose small form is far from the other Latin ones."""
+    rng = np.random.default_rng(5)
+    signs = ["a", "B", "é", "Ä", "ß", "Ⱥ", "Ⱦ", "'", "'", "-", "!", "7", " ", "\n", "\t", "\x0b", "<", "|", "don't", "中", "\0"]
+    texts = ["", "'", "''a", *("".join(rng.choice(signs, n)) for n in rng.integers(0, 30, 2_000))]  # made up for this test
+    encoder = shortest_pack.WordEncoder(f"{TOKENIZERS}/word_bpe_49k.json")
+    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [found.ids for found in whole]
+    assert encoder.encode([]) == []
+
+
 def test_packing_ranks_hot_lengths_in_slices(spark):
     rows = spark.range(1000).select(F.col("id").alias("row"), F.when(F.col("id") % 3 > 0, 5).otherwise(F.col("id") % 7).alias("length"))
     ranks = defaultdict(set)
