@@ -21,10 +21,8 @@ disk space of the shuffle by as much.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import reduce
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +40,6 @@ BLOCK_BYTES = 4_000_000
 PART_GRAMS = 1_000_000
 # A block's row takes some megabytes, and readers hold all rows of a file at once.
 BLOCKS_PER_FILE = 8
-WORD = re.compile(r"[^ \t-\r]+")
 
 
 def hashed_blocks(docs: DataFrame) -> DataFrame:
@@ -62,15 +59,19 @@ def hashed_blocks(docs: DataFrame) -> DataFrame:
             cuts = np.flatnonzero(np.diff(ends // BLOCK_BYTES, prepend=0, append=-1))
             for start, end in zip(np.unique([0, *cuts]), np.unique([0, *cuts])[1:], strict=False):
                 rows = batch.slice(start, end - start)
-                texts = [WORD.findall((t or "").lower()) for t in rows.column("text").to_pylist()]
-                number = {word: i for i, word in enumerate(dict.fromkeys(chain.from_iterable(texts)))}
-                hashes = np.array([xxhash.xxh64_intdigest(word.encode()) for word in number], np.uint64).view(np.int64)
-                words = np.fromiter(map(number.__getitem__, chain.from_iterable(texts)), np.int32)
-                columns = [np.array([len(t) for t in texts], np.int32), words, hashes]
+                texts = pa.array([(t or "").lower() for t in rows.column("text").to_pylist()], pa.string())
+                parts = pc.ascii_split_whitespace(texts)
+                found = pc.list_flatten(parts)
+                held = pc.not_equal(found, "")  # white space at a text's ends leaves empty parts
+                sizes = np.bincount(pc.list_parent_indices(parts).to_numpy()[held.to_numpy(zero_copy_only=False)], minlength=len(rows))
+                numbered = found.filter(held).dictionary_encode()
+                different = numbered.dictionary.to_numpy(zero_copy_only=False)
+                hashes = np.array([*map(xxhash.xxh64_intdigest, different)], np.uint64).view(np.int64)
+                columns = [sizes.astype(np.int32), numbered.indices.to_numpy(), hashes]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([block]),
-                        pa.array([len(words)]),
+                        pa.array([len(numbered)]),
                         pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows.column("doc_id")),
                         *(pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), pa.array(c)) for c in columns),
                     ],
