@@ -12,7 +12,12 @@ import contextlib
 import json
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier
+from pyspark.ml.classification import (
+    LogisticRegression,
+    MultilayerPerceptronClassificationModel,
+    MultilayerPerceptronClassifier,
+    RandomForestClassifier,
+)
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Tokenizer, VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
@@ -168,13 +173,20 @@ def _last(model: PipelineModel):
     return model.stages[-1]
 
 
+def transform(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """The output columns of all stages. Networks read sparse rows as they are."""
+    for stage in model.stages:
+        df = network.score_rows(stage, df) if isinstance(stage, MultilayerPerceptronClassificationModel) else stage.transform(df)
+    return df
+
+
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Adds p_foreign (probability of class 1), prediction and the raw score.
 
     ``margin`` for logistic regression, ``votes_foreign`` for forests, and
     ``cluster`` for k-means (which has no probability).
     """
-    out = model.transform(df)
+    out = transform(model, df)
     if "cluster" in out.columns and "probability" not in out.columns:
         return out
     prob = vector_to_array(F.col("probability"))

@@ -4,7 +4,8 @@ Spark's own network makes every training row dense, which takes 2 MB a row at
 262,144 buckets. Here rows stay sparse: they are packed into blocks once, and each
 iteration of L-BFGS is one Spark job that adds up the blocks' gradients. Buckets that
 no training row holds have no gradient, so their weights keep their first values and
-never travel. The result is Spark's ``MultilayerPerceptronClassificationModel``.
+never travel. The result is Spark's ``MultilayerPerceptronClassificationModel``, and
+``score_rows`` applies such a model to sparse rows as they are.
 """
 
 from __future__ import annotations
@@ -12,10 +13,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import SparseVector, Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,7 +75,9 @@ def block_gradient(block: tuple, weights: np.ndarray, hidden: int, classes: int)
     labels, sizes, places, amounts = (np.frombuffer(b, t) for b, t in zip(block, (np.int8, np.int32, np.int32, np.float64), strict=True))
     first, bias, second, last = split_weights(weights, hidden, classes)
     row, n = np.repeat(np.arange(len(labels)), sizes), len(labels)
-    sums = np.stack([np.bincount(row, amounts * first[places, h], n) for h in range(hidden)], axis=1) + bias
+    places = places.astype(np.int64)  # once, instead of in every use below
+    held = first.take(places, axis=0)
+    sums = np.stack([np.bincount(row, amounts * held[:, h], n) for h in range(hidden)], axis=1) + bias
     active = 0.5 * (1 + np.tanh(0.5 * sums))
     out = active @ second + last
     out -= out.max(axis=1, keepdims=True)
@@ -81,7 +86,7 @@ def block_gradient(block: tuple, weights: np.ndarray, hidden: int, classes: int)
     error = np.exp(out - total[:, None])
     error[np.arange(n), labels] -= 1
     back = (error @ second.T) * active * (1 - active)
-    to_first = np.stack([np.bincount(places, amounts * back[row, h], len(first)) for h in range(hidden)], axis=1)
+    to_first = np.stack([np.bincount(places, amounts * np.repeat(back[:, h], sizes), len(first)) for h in range(hidden)], axis=1)
     return loss, np.concatenate([to_first.ravel(), back.sum(axis=0), (active.T @ error).ravel(), error.sum(axis=0)])
 
 
@@ -164,3 +169,28 @@ def fit_network(network: MultilayerPerceptronClassifier, rows: DataFrame) -> Mul
     model.clear(model.initialWeights)
     model.set(model.maxIter, network.getMaxIter())
     return model
+
+
+def score_rows(model: MultilayerPerceptronClassificationModel, rows: DataFrame) -> DataFrame:
+    """Adds the columns that ``model.transform`` adds, without making any row dense."""
+    _, hidden, classes = model.getLayers()
+    weights = model.weights.toArray()
+
+    def outputs(indices: pd.Series, values: pd.Series) -> pd.DataFrame:
+        first, bias, second, last = split_weights(weights, hidden, classes)
+        sums = np.array([v @ first[i] for i, v in zip(indices, values, strict=True)]).reshape(-1, hidden) + bias
+        raw = 0.5 * (1 + np.tanh(0.5 * sums)) @ second + last
+        odds = np.exp(raw - raw.max(axis=1, keepdims=True))
+        shares = odds / odds.sum(axis=1, keepdims=True)
+        return pd.DataFrame({"raw": list(raw), "probability": list(shares), "prediction": raw.argmax(axis=1).astype(np.float64)})
+
+    vector = F.unwrap_udt(F.col(model.getFeaturesCol()))
+    score = F.pandas_udf(outputs, "raw array<double>, probability array<double>, prediction double")
+    scored = rows.withColumn("_network", score(vector.getField("indices"), vector.getField("values")))
+    return scored.withColumns(
+        {
+            model.getRawPredictionCol(): array_to_vector("_network.raw"),
+            model.getProbabilityCol(): array_to_vector("_network.probability"),
+            model.getPredictionCol(): F.col("_network.prediction"),
+        }
+    ).drop("_network")

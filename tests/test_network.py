@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.ml.linalg import SparseVector
 
 from langsieve import FEATURE_WIDTH
@@ -37,3 +40,22 @@ def test_network_learns_from_every_row_at_full_width(spark):
     moved = (first != start).any(axis=1)
     assert moved[:2].all() and moved[10 : 10 + n].all() and not moved[10 + n :].any()
     assert all(r.prediction == r.label for r in models.score(model, train.limit(50)).collect())
+
+
+def test_network_scores_sparse_rows_as_spark_does_but_not_through_dense_ones(spark, monkeypatch):
+    vectors = [([], []), ([0], [2.0]), ([1, 7, FEATURE_WIDTH - 1], [1.0, -3.0, 0.5]), ([0, 1], [1.0, 1.0])]
+    data = [(i, float(i % 2), SparseVector(FEATURE_WIDTH, *v)) for i, v in enumerate(vectors)]
+    rows = spark.createDataFrame(data, ["vec_id", "label", "features"])
+    network_model = models.mlp(max_iter=3).fit(rows)
+    columns = ["vec_id", "rawPrediction", "probability", "prediction"]
+    expected = network_model.transform(rows).select(columns).collect()
+
+    def dense(*_):
+        raise AssertionError("Spark's own scoring makes every row dense")
+
+    monkeypatch.setattr(MultilayerPerceptronClassificationModel, "transform", dense)
+    found = models.score(PipelineModel(stages=[network_model]), rows).select(columns).collect()
+    for a, b in zip(expected, found, strict=True):
+        assert (a.vec_id, a.prediction) == (b.vec_id, b.prediction)
+        assert list(a.rawPrediction) == pytest.approx(list(b.rawPrediction), abs=1e-12)
+        assert list(a.probability) == pytest.approx(list(b.probability), abs=1e-12)
