@@ -125,18 +125,22 @@ def varying_features(learner: LogisticRegression, rows: DataFrame) -> tuple[list
 
 
 def fit(estimator, df: DataFrame) -> PipelineModel:
-    """Fit one estimator (or pipeline) on cached, spread-out training rows."""
-    cols = [c for c in ("vec_id", "doc_id", "label", "weight", "features", "text") if c in df.columns]
+    """Fit one estimator (or pipeline) on cached, spread-out training rows.
+
+    What a pipeline does before its learner is done once per row, not in each of the learner's passes.
+    """
+    cols = [c for c in ("vec_id", "doc_id", "label", "weight") if c in df.columns]
     stages_in = estimator.getStages() if isinstance(estimator, Pipeline) else [estimator]
     if any(isinstance(s, Tokenizer) for s in stages_in[:-1]):
-        return _fit_from_text(stages_in, df.select(*cols))
-    with training_set(df, cols, isinstance(estimator, LogisticRegression)) as train:
-        if isinstance(estimator, LogisticRegression):
-            selector, learner = varying_features(estimator, train)
-            return Pipeline(stages=[*selector, learner]).fit(train)
-        if isinstance(estimator, MultilayerPerceptronClassifier):
-            return PipelineModel(stages=[network.fit_network(estimator, train)])
-        return Pipeline(stages=stages_in).fit(train)
+        return _fit_from_text(stages_in, df.select(*cols, "text"))
+    prefix, learner = Pipeline(stages=stages_in[:-1]).fit(df), stages_in[-1]
+    with training_set(prefix.transform(df), [*cols, learner.getFeaturesCol()], isinstance(learner, LogisticRegression)) as train:
+        if isinstance(learner, MultilayerPerceptronClassifier):
+            return PipelineModel(stages=[*prefix.stages, network.fit_network(learner, train)])
+        selector = []
+        if isinstance(learner, LogisticRegression):
+            selector, learner = varying_features(learner, train)
+        return PipelineModel(stages=[*prefix.stages, *Pipeline(stages=[*selector, learner]).fit(train).stages])
 
 
 def _fit_from_text(stages: list, rows: DataFrame) -> PipelineModel:

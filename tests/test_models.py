@@ -8,9 +8,10 @@ import tempfile
 
 import pytest
 from pyspark.ml.linalg import SparseVector
+from pyspark.sql import functions as F
 
 from langsieve import FEATURE_WIDTH
-from langsieve.operators import labels, models, sampling
+from langsieve.operators import labels, models, sampling, selection
 from langsieve.plans import model_jobs
 from langsieve.session import solver_partitions
 
@@ -95,3 +96,21 @@ def test_logistic_regression_leaves_out_features_that_do_not_vary(spark):
 
 def test_gradients_to_merge_grow_slower_than_the_rows():
     assert [solver_partitions(n) for n in (0, 50_000, 5_000_000)] == [1, 1, 10]
+
+
+def test_forest_merges_the_buckets_of_each_training_row_once(spark, monkeypatch):
+    df = separable(spark)
+    merged, merge = spark.sparkContext.accumulator(0), selection.BucketMerger._transform
+
+    def counted(self, rows):
+        def note(column):
+            merged.add(len(column))
+            return column
+
+        seen = F.pandas_udf(note, "double")("label")
+        return merge(self, rows).withColumn("merged_features", F.when(seen.isNotNull(), F.col("merged_features")))
+
+    estimator = models.forest_pipeline(df, models.FOREST_DEFAULT, weighted=False)
+    monkeypatch.setattr(selection.BucketMerger, "_transform", counted)
+    models.fit(estimator, df)
+    assert merged.value == df.count()
