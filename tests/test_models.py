@@ -11,7 +11,7 @@ from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from langsieve import FEATURE_WIDTH
-from langsieve.operators import labels, models, sampling, selection
+from langsieve.operators import labels, models, sampling, selection, tuning
 from langsieve.plans import model_jobs
 from langsieve.session import solver_partitions
 
@@ -98,6 +98,16 @@ def test_gradients_to_merge_grow_slower_than_the_rows():
     assert [solver_partitions(n) for n in (0, 50_000, 5_000_000)] == [1, 1, 10]
 
 
+def test_forests_fitted_at_once_share_a_bound_on_their_rows(spark, monkeypatch):
+    assert [tuning.forests_at_once(n) for n in (0, 1_000, 50_000, 5_000_000)] == [4, 4, 2, 1]
+    pools, pool = [], tuning.ThreadPoolExecutor
+    monkeypatch.setattr(tuning, "ThreadPoolExecutor", lambda max_workers: pools.append(max_workers) or pool(max_workers))
+    monkeypatch.setattr(tuning, "FOREST_ROWS_AT_ONCE", 200)
+    grid = {"numTrees": [2, 3]}
+    found = tuning.search("forest", labels.class_weights(separable(spark), 9.0), grid)
+    assert pools == [2] and [r["numTrees"] for r in found] == [2, 3]
+
+
 def test_forest_merges_the_buckets_of_each_training_row_once(spark, monkeypatch):
     df = separable(spark)
     merged, merge = spark.sparkContext.accumulator(0), selection.BucketMerger._transform
