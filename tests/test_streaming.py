@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pandas as pd
+from pyspark.sql import functions as F
 
 from langsieve.sources.schemas import INCOMING_SCHEMA
 from langsieve.streaming import incoming
@@ -52,6 +54,22 @@ def _dedup(spark, sizes):
     return sorted((r.msg_id, r.arrival_ts) for r in out.collect())
 
 
+def test_streams_hand_few_rows_at_once_to_python(spark):
+    """Invented messages, more than one batch of them."""
+    source = write_batches(spark, [(i, i, "a.example", T0, T0, "bu bir deneme") for i in range(2_500)], [2_500])
+    sink, ckpt = _dirs()
+
+    @F.pandas_udf("long")
+    def rows_at_once(ids: pd.Series) -> pd.Series:
+        return pd.Series([len(ids)] * len(ids))
+
+    before = spark.conf.get(incoming.PYTHON_ROWS_SETTING)
+    stream = incoming.read_incoming(spark, source + "/*").select(rows_at_once("msg_id").alias("n"))
+    incoming.run_available(stream.writeStream.format("parquet").option("path", sink), ckpt)
+    found = spark.read.schema("n long").parquet(sink).agg(F.count("n"), F.max("n")).first()
+    assert tuple(found) == (2_500, 1_000) and spark.conf.get(incoming.PYTHON_ROWS_SETTING) == before
+
+
 def test_dedup_keeps_first_arrival_whatever_the_batches(spark):
     one = _dedup(spark, [7])
     many = _dedup(spark, [2, 1, 3, 1])
