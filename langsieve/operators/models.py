@@ -27,7 +27,7 @@ from pyspark import StorageLevel
 
 from langsieve import FEATURE_WIDTH
 from langsieve.operators import network, selection
-from langsieve.session import ROWS_PER_FIT_TASK, ROWS_PER_TEXT_TASK, fit_partitions, solver_partitions
+from langsieve.session import ROWS_PER_FIT_TASK, ROWS_PER_FOREST_TASK, ROWS_PER_TEXT_TASK, fit_partitions, solver_partitions
 
 # Settings of the weighted (saved) model variants, and the library defaults
 # used by the unweighted variants.
@@ -89,7 +89,7 @@ def spread(rows: DataFrame, n_tasks: int) -> DataFrame:
 
 
 @contextlib.contextmanager
-def training_set(df: DataFrame, columns: list[str], logistic: bool = False):
+def training_set(df: DataFrame, columns: list[str], logistic: bool = False, rows_per_task: int = ROWS_PER_FIT_TASK):
     """The training rows spread over sized partitions and cached for iterative fits.
 
     The number of tasks follows from the number of rows alone: every core has
@@ -98,7 +98,7 @@ def training_set(df: DataFrame, columns: list[str], logistic: bool = False):
     """
     spark = df.sparkSession
     rows = df.select(*columns)
-    parts = solver_partitions(rows.count()) if logistic else fit_partitions(spark, rows.count())
+    parts = solver_partitions(rows.count()) if logistic else fit_partitions(spark, rows.count(), rows_per_task)
     cached = spread(rows, parts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield cached
@@ -134,7 +134,9 @@ def fit(estimator, df: DataFrame) -> PipelineModel:
     if any(isinstance(s, Tokenizer) for s in stages_in[:-1]):
         return _fit_from_text(stages_in, df.select(*cols, "text"))
     prefix, learner = Pipeline(stages=stages_in[:-1]).fit(df), stages_in[-1]
-    with training_set(prefix.transform(df), [*cols, learner.getFeaturesCol()], isinstance(learner, LogisticRegression)) as train:
+    rows_per_task = ROWS_PER_FOREST_TASK if isinstance(learner, RandomForestClassifier) else ROWS_PER_FIT_TASK
+    columns = [*cols, learner.getFeaturesCol()]
+    with training_set(prefix.transform(df), columns, isinstance(learner, LogisticRegression), rows_per_task) as train:
         if isinstance(learner, MultilayerPerceptronClassifier):
             return PipelineModel(stages=[*prefix.stages, network.fit_network(learner, train)])
         selector = []

@@ -124,3 +124,12 @@ def test_forest_merges_the_buckets_of_each_training_row_once(spark, monkeypatch)
     monkeypatch.setattr(selection.BucketMerger, "_transform", counted)
     models.fit(estimator, df)
     assert merged.value == df.count()
+
+
+def test_forests_are_fitted_in_smaller_tasks_than_other_models(spark, monkeypatch):
+    parts, spread = [], models.spread
+    monkeypatch.setattr(models, "ROWS_PER_FOREST_TASK", 50)
+    monkeypatch.setattr(models, "spread", lambda rows, n: parts.append(n) or spread(rows, n))
+    for kind in ("forest", "kmeans"):
+        model_jobs.fit_kind(kind, separable(spark))
+    assert parts == [3, 1]
