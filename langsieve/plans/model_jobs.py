@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from langsieve.functions.keys import slot
 from langsieve.operators import labels, metrics, models, sampling, tuning
-from langsieve.session import input_state, path_exists, work_dir
+from langsieve.session import input_state, path_exists, work_dir, written
 from langsieve.sources.tables import table_path
 from langsieve.sources.vectors import read_vectors, train_test, valid_examples
 
@@ -87,6 +87,19 @@ def saved_model(spark: SparkSession, sf_dir: str, kind: str) -> PipelineModel:
     return models.load(path)
 
 
+def saved_models(spark: SparkSession, sf_dir: str, kinds: list[str]) -> list[PipelineModel]:
+    """The saved models of several kinds. Those still to be fitted share one copy of the training side.
+
+    Every fit goes through its rows several times, and freeing the vector file of repeats moves all its vectors.
+    """
+    absent = [kind for kind in kinds if not path_exists(spark, model_path(spark, sf_dir, kind))]
+    if absent:
+        train = written(sides(spark, sf_dir)[0], "training_side")
+        for kind in absent:
+            fit_and_save(spark, sf_dir, kind, train)
+    return [saved_model(spark, sf_dir, kind) for kind in kinds]
+
+
 def predictions(model: PipelineModel, df: DataFrame) -> DataFrame:
     """vec_id, label, prediction, p_foreign and the raw class-1 score."""
     scored = models.score(model, df)

@@ -145,3 +145,23 @@ def test_saved_models_are_not_used_for_changed_vectors(spark, folder, tmp_path):
     vectors.limit(1).write.mode("append").parquet(f"{tmp_path}/tfidf_rows.parquet")
     assert model_jobs.model_path(spark, folder, "logistic") == same
     assert model_jobs.model_path(spark, str(tmp_path), "logistic") != before
+
+
+def test_report_fits_all_models_on_one_copy_of_the_training_side(spark, folder, tmp_path, monkeypatch):
+    path, fit_kind, fitted = str(tmp_path), model_jobs.fit_kind, {}
+    rows = spark.read.parquet(f"{folder}/tfidf_rows.parquet")  # one row comes twice, one has no features
+    rows.union(rows.limit(1).selectExpr("cast(null as bigint)", "features", "label")).write.parquet(f"{path}/tfidf_rows.parquet")
+
+    def fit(kind, train):
+        fitted[kind] = train
+        return fit_kind(kind, train, mlp_iterations=2)
+
+    monkeypatch.setattr(model_jobs, "fit_kind", fit)
+    report = {(r.model, r.param): r.setting_value for r in queries.model_report(spark, path).collect()}
+    assert report["kmeans", "k"] == "2" and {m for m, _ in report} == {"logistic", "forest", "mlp", "kmeans"}
+    shared = fitted["kmeans"]
+    assert len(fitted) == 4 and all(train is shared for train in fitted.values())
+    assert not any(f.startswith(f"file:{path}") for f in shared.inputFiles())
+    assert sorted(r.vec_id for r in shared.collect()) == sorted(set(LABELS) - TEST)
+    alone = fit_kind("logistic_weighted", model_jobs.sides(spark, path)[0])
+    assert model_jobs.saved_model(spark, path, "logistic_weighted").stages[-1].coefficients == alone.stages[-1].coefficients
