crawl_sessions: work through each batch of pages once

Symptom: Finding crawl bursts took far more CPU time than its pages need, most of it in Python.
Evidence: Every batch writes its newest arrival and then its bursts. Each write started the batch anew, so all pages went through the deduplication in Python twice.
Fix: Pages are kept between the two writes, without their texts. Texts of pages that came too late are not looked at.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1922 -> 1290 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.15 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 108 -> 108 MB; at 6 GB of input CPU 9843 -> 6044 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.85 GB, longest task 33 -> 46 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 1 GB of input CPU 1884 -> 1247 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.14 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -100,14 +100,24 @@ def crawl_bursts(
     on_time = F.col("event_ts").isNotNull() & (F.col("arrival_ts") <= _after(F.col("event_ts"), LATE_AFTER))
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
+        # Late pages only move the clock, so their texts are left out.
+        texts = batch.withColumn("text", F.when(on_time, F.col("text")))
+        found = langid.detect_or_unknown(texts, model, id_col="msg_id", keep=["host", "event_ts", "arrival_ts"])
+        # Both writes below need the pages; without their texts they are small enough to keep.
+        found = found.persist()
+        try:
+            write_epoch(found, epoch)
+        finally:
+            found.unpersist()
+
+    def write_epoch(found: DataFrame, epoch: int) -> None:
         past = keyed_table.read_log(spark, clock, CLOCK_SCHEMA).where(F.col("batch").cast("long") < epoch)
-        arrivals = past.select("newest_arrival").unionByName(batch.select(F.col("arrival_ts").alias("newest_arrival")))
+        arrivals = past.select("newest_arrival").unionByName(found.select(F.col("arrival_ts").alias("newest_arrival")))
         keyed_table.merge_batch(arrivals.agg(F.max("newest_arrival").alias("newest_arrival")), clock, str(epoch))
         now = keyed_table.read_log(spark, clock, CLOCK_SCHEMA).where(F.col("batch") == str(epoch)).select("newest_arrival")
 
-        pages = langid.detect_or_unknown(batch.where(on_time), model, id_col="msg_id", keep=["host", "event_ts"])
         still_open = keyed_table.read_log(spark, sink, BURST_SCHEMA).where((F.col("batch") == str(epoch - 1)) & F.col("open"))
-        bursts = merge_bursts(page_bursts(pages, quiet, target).unionByName(still_open.select(*COLUMNS)), quiet)
+        bursts = merge_bursts(page_bursts(found.where(on_time), quiet, target).unionByName(still_open.select(*COLUMNS)), quiet)
         can_grow = _after(F.col("last_ts"), quiet, LATE_AFTER) >= F.col("newest_arrival")
         # The clock has one row.
         rows = bursts.join(F.broadcast(now)).select(*COLUMNS, can_grow.alias("open"))

@@ -76,6 +76,26 @@ def test_bursts_do_not_depend_on_batches_or_restarts(spark, tmp_path):
     assert log.where("batch = 4 and open").count() < len(expected) / 4  # old bursts are left behind
 
 
+def test_each_page_is_worked_through_once(spark, tmp_path, monkeypatch):
+    page_bursts, plans = crawl_bursts.page_bursts, []
+
+    def seen(pages, *settings):
+        plans.append(pages._jdf.queryExecution().withCachedData().toString())
+        return page_bursts(pages, *settings)
+
+    monkeypatch.setattr(crawl_bursts, "page_bursts", seen)
+    # made-up pages: one comes twice, one has no text, one no host, one no crawl time, and one arrives too late
+    rows = [(1, 1, "a", T0, T0 + HOUR, "bir gün"), (1, 1, "a", T0, T0 + 2 * HOUR, "bir gün"), (2, 2, "a", T0 + MINUTE, T0 + HOUR, None)]
+    rows += [(3, 3, None, T0, T0, "bir gün"), (4, 4, "a", None, T0, "bir gün"), (5, 5, "a", T0, T0 + 7 * HOUR, "bir gün")]
+    write_parts(spark, rows, INCOMING_SCHEMA, f"{tmp_path}/in", 1)
+    samples = spark.createDataFrame([(1, "tr", "bu bir gün")], "sample_id long, lang string, text string")
+    out = crawl_bursts.crawl_bursts(spark, f"{tmp_path}/in/*", samples, f"{tmp_path}/sink", f"{tmp_path}/clock", f"{tmp_path}/checkpoint")
+    assert sorted(map(tuple, out.collect()), key=str) == [("a", T0, T0 + MINUTE, 2, 1), (None, T0, T0, 1, 0)]
+    newest = spark.read.parquet(f"{tmp_path}/clock").first()
+    assert newest.newest_arrival == T0 + 7 * HOUR
+    assert plans and all("InMemoryRelation" in plan for plan in plans)  # what the clock was read from is used again
+
+
 def test_late_page_joins_two_bursts(spark):
     single = [("a", T0 + m * MINUTE, "tr") for m in (0, 100, 50, 161)]
     found = crawl_bursts.page_bursts(spark.createDataFrame(single, "host string, event_ts timestamp, lang string")).collect()
